@@ -37,7 +37,7 @@ def latest_rows(raw: DataFrame) -> DataFrame:
     return latest.select("image_key", *[F.col(f"row.{c}").alias(c) for c in CURRENT_ORDER])
 
 
-def problem(df: DataFrame) -> Column:
+def problem() -> Column:
     """Why a current row is unusable, or NULL when it is valid."""
     code = F.col("cell_type")
     canonical = cell_type_name(code)
@@ -64,7 +64,12 @@ def clean_labels(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows).  The quarantine holds the current row of every invalid key, its
     raw name and a ``reason``.
     """
-    current = latest_rows(raw).withColumn("reason", problem(raw))
+    return validate_current(latest_rows(raw))
+
+
+def validate_current(current: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(label table, quarantine) from the current row of every key (``image_key`` + raw columns)."""
+    current = current.withColumn("reason", problem())
     valid = current.where(F.col("reason").isNull()).select(
         F.col("image_key").alias("image_name"),
         "patient_id",

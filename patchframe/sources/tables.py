@@ -107,9 +107,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def read_stream(spark: SparkSession, tables_dir: str, name: str,
                 max_files_per_trigger: int = 1) -> DataFrame:
-    """Read one table as a file stream: every new Parquet file is new input."""
-    return (spark.readStream.schema(SCHEMAS[name])
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(table_path(tables_dir, name)))
+    """Read one table as a file stream: every new Parquet file is new input.
+
+    A table stored as a folder is streamed as that folder; a table stored as
+    one file is streamed from its parent folder, filtered to that file name.
+    """
+    path = table_path(tables_dir, name)
+    reader = (spark.readStream.schema(SCHEMAS[name])
+              .option("maxFilesPerTrigger", max_files_per_trigger))
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
