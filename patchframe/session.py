@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -63,3 +65,28 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{shared_dir(spark)}/patchframe-rdd")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers once per application.
+
+    Jobs run NumPy kernels inside ``mapInArrow`` and ``applyInPandas``; their
+    workers must import the package even when it is not installed on the
+    executors.  The package is zipped on the driver and added with
+    ``addPyFile``, which Spark serves to every executor, including ones that
+    join after a loss.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="patchframe-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "patchframe"), "zip",
+                                  root_dir=os.path.dirname(package_dir),
+                                  base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from patchframe.session import ship_package
+
 CELL_LABELS = T.StructType([
     T.StructField("image_name", T.StringType()),
     T.StructField("patient_id", T.LongType()),
@@ -101,6 +103,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table of a folder ``<tables_dir>/<name>.parquet`` with its declared schema."""
+    ship_package(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
