@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from patchframe.operators import metrics as M
 from patchframe.operators import reports as R
 from patchframe.operators import selftrain as ST
-from patchframe.plans.common import confusion, labels, pairs, scores, table, write_parquet
+from patchframe.plans.common import (CONFUSION_COUNTS_SQL, CURRENT_LABELS_SQL, CURRENT_SCORES_SQL,
+                                     EVALUATION_PAIRS_SQL, PER_CLASS_SQL, confusion, labels, pairs,
+                                     scores, table, write_parquet)
 from patchframe.session import new_output_dir
 from patchframe.sources import reports as csv_reports
 
@@ -124,3 +126,246 @@ def combine_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write and return main labels stacked with the pseudo-labelled extra images."""
     combined = ST.combine_datasets(labels(spark, tables_dir), pseudo_labels(spark, tables_dir))
     return write_parquet(spark, combined, "combined_labels")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the queries above with an exact answer.
+
+CURRENT_SCORES_REFERENCE_SQL = CURRENT_SCORES_SQL
+
+THRESHOLD_PREDICTIONS_SQL = f"""
+SELECT run_id, image_name, probabilities[1] AS probability,
+       CAST(probabilities[1] > 0.5 AS INTEGER) AS prediction
+FROM ({CURRENT_SCORES_SQL}) WHERE task = 'is_cancerous'
+"""
+
+ARGMAX_PREDICTIONS_SQL = f"""
+SELECT run_id, image_name,
+       CAST(list_position(probabilities, list_max(probabilities)) - 1 AS INTEGER) AS prediction,
+       list_max(probabilities) AS probability
+FROM ({CURRENT_SCORES_SQL}) WHERE task = 'cell_type'
+"""
+
+CONFUSION_MATRIX_SQL = f"""
+WITH counts AS ({CONFUSION_COUNTS_SQL}),
+runs AS (
+  SELECT run_id, task,
+         max(CASE task WHEN 'is_cancerous' THEN 2 WHEN 'cell_type' THEN 4
+                       ELSE greatest(actual, predicted) + 1 END) AS k
+  FROM counts GROUP BY run_id, task
+), actuals AS (
+  SELECT run_id, task, k, unnest(range(k)) AS actual FROM runs
+), grid AS (
+  SELECT run_id, task, actual, unnest(range(k)) AS predicted FROM actuals
+)
+SELECT coalesce(g.run_id, c.run_id) AS run_id,
+       CAST(coalesce(g.actual, c.actual) AS INTEGER) AS actual,
+       CAST(coalesce(g.predicted, c.predicted) AS INTEGER) AS predicted,
+       coalesce(c.images, 0) AS images
+FROM grid g FULL JOIN counts c
+  ON g.run_id = c.run_id AND g.task = c.task AND g.actual = c.actual AND g.predicted = c.predicted
+"""
+
+BINARY_COUNTS_SQL = f"""
+SELECT run_id,
+       coalesce(sum(CASE WHEN actual = 1 AND predicted = 1 THEN images END), 0) AS tp,
+       coalesce(sum(CASE WHEN actual = 0 AND predicted = 1 THEN images END), 0) AS fp,
+       coalesce(sum(CASE WHEN actual = 1 AND predicted <> 1 THEN images END), 0) AS fn,
+       coalesce(sum(CASE WHEN actual = 0 AND predicted <> 1 THEN images END), 0) AS tn
+FROM ({CONFUSION_COUNTS_SQL}) WHERE task = 'is_cancerous' GROUP BY run_id
+"""
+
+BINARY_PRF_SQL = f"""
+SELECT run_id, tp, fp, fn, tn,
+       CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
+       CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall,
+       CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2 * tp / (2 * tp + fp + fn) END AS f1
+FROM ({BINARY_COUNTS_SQL})
+"""
+
+BINARY_AUC_SQL = f"""
+SELECT run_id,
+       CASE WHEN tp + fn > 0 AND tn + fp > 0 THEN (tp / (tp + fn) + tn / (tn + fp)) / 2 END AS auc
+FROM ({BINARY_COUNTS_SQL})
+"""
+
+MACRO_PRF_SQL = f"""
+SELECT run_id, CAST(count(*) AS INTEGER) AS classes, avg(precision) AS precision,
+       avg(recall) AS recall, avg(f1) AS f1
+FROM ({PER_CLASS_SQL}) WHERE task = 'cell_type' GROUP BY run_id
+"""
+
+MACRO_AUC_SQL = f"""
+WITH counts AS (SELECT * FROM ({CONFUSION_COUNTS_SQL}) WHERE task = 'cell_type'),
+per_k AS (
+  SELECT run_id, k,
+         coalesce(sum(CASE WHEN actual = k AND predicted = k THEN images END), 0) AS tp,
+         coalesce(sum(CASE WHEN actual <> k AND predicted = k THEN images END), 0) AS fp,
+         coalesce(sum(CASE WHEN actual = k AND predicted <> k THEN images END), 0) AS fn,
+         coalesce(sum(CASE WHEN actual <> k AND predicted <> k THEN images END), 0) AS tn
+  FROM counts, (SELECT unnest(range(4)) AS k) GROUP BY run_id, k
+), aucs AS (
+  SELECT run_id,
+         CASE WHEN tp + fn > 0 AND tn + fp > 0 THEN (tp / (tp + fn) + tn / (tn + fp)) / 2 END AS a
+  FROM per_k
+)
+SELECT run_id, CASE WHEN count(a) = 4 THEN avg(a) END AS auc FROM aucs GROUP BY run_id
+"""
+
+RANKING_AUC_SQL = f"""
+WITH pairs AS ({EVALUATION_PAIRS_SQL}),
+scored AS (
+  SELECT run_id, task, k, probabilities[k + 1] AS score,
+         CASE WHEN len(probabilities) = 1 THEN CAST(truth = 1 AS BIGINT)
+              ELSE CAST(truth = k AS BIGINT) END AS pos
+  FROM (SELECT *, unnest(range(CASE WHEN len(probabilities) = 1 THEN 1
+                                    ELSE len(probabilities) END)) AS k FROM pairs)
+), per_value AS (
+  SELECT run_id, task, k, score, sum(pos) AS pos, sum(1 - pos) AS neg
+  FROM scored WHERE score IS NOT NULL AND NOT isnan(score) GROUP BY run_id, task, k, score
+), wins AS (
+  SELECT run_id, task, k, pos, neg,
+         pos * coalesce(sum(neg) OVER (PARTITION BY run_id, task, k ORDER BY score
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+         + pos * neg * 0.5 AS w
+  FROM per_value
+), per_class AS (
+  SELECT run_id, task, k,
+         CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(w) / (sum(pos) * sum(neg)) END AS a
+  FROM wins GROUP BY run_id, task, k
+)
+SELECT run_id, first(task) AS task,
+       CASE WHEN count(a) = CASE WHEN first(task) = 'cell_type' THEN 4 ELSE 1 END
+            THEN avg(a) END AS auc
+FROM per_class GROUP BY run_id
+"""
+
+CLASSIFICATION_REPORT_SQL = f"""
+WITH per AS ({PER_CLASS_SQL}),
+counts AS ({CONFUSION_COUNTS_SQL}),
+totals AS (
+  SELECT run_id, sum(images) AS n,
+         coalesce(sum(CASE WHEN actual = predicted THEN images END), 0) AS correct
+  FROM counts GROUP BY run_id
+), summary AS (
+  SELECT run_id, avg(precision) AS mp, avg(recall) AS mr, avg(f1) AS mf,
+         sum(precision * support) / sum(support) AS wp,
+         sum(recall * support) / sum(support) AS wr,
+         sum(f1 * support) / sum(support) AS wf
+  FROM per GROUP BY run_id
+)
+SELECT run_id, CAST(k AS VARCHAR) AS row_label, precision, recall, f1, support FROM per
+UNION ALL
+SELECT run_id, 'accuracy', NULL, NULL, CASE WHEN n = 0 THEN 0.0 ELSE correct / n END, n
+FROM totals
+UNION ALL
+SELECT s.run_id, 'macro avg', mp, mr, mf, n FROM summary s JOIN totals USING (run_id)
+UNION ALL
+SELECT s.run_id, 'weighted avg', wp, wr, wf, n FROM summary s JOIN totals USING (run_id)
+"""
+
+EVALUATE_LOSS_ACCURACY_SQL = f"""
+SELECT run_id, first(task) AS task, count(*) AS images,
+       avg(-ln(least(greatest(
+           CASE WHEN len(probabilities) = 1
+                THEN CASE WHEN truth = 1 THEN probabilities[1] ELSE 1 - probabilities[1] END
+                ELSE probabilities[truth + 1] END, 1e-7), 1 - 1e-7))) AS loss,
+       avg(CASE WHEN prediction = truth THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM ({EVALUATION_PAIRS_SQL}) GROUP BY run_id
+"""
+
+EVALUATION_REPORT_SQL = f"""
+WITH scored AS (
+  SELECT p.run_id, p.precision, p.recall, p.f1, a.auc
+  FROM ({BINARY_PRF_SQL}) p JOIN ({BINARY_AUC_SQL}) a USING (run_id)
+  UNION ALL
+  SELECT p.run_id, p.precision, p.recall, p.f1, a.auc
+  FROM ({MACRO_PRF_SQL}) p JOIN ({MACRO_AUC_SQL}) a USING (run_id)
+)
+SELECT s.run_id, r.model_name, r.task, s.precision, s.recall, s.f1, s.auc, r.params AS model_params
+FROM scored s JOIN model_runs r USING (run_id)
+"""
+
+FORMAT_PERCENT_SQL = f"""
+SELECT run_id, round_even(precision * 100, 2) AS precision_pct, round_even(recall * 100, 2) AS recall_pct,
+       round_even(f1 * 100, 2) AS f1_pct, round_even(auc * 100, 2) AS auc_pct
+FROM ({EVALUATION_REPORT_SQL})
+"""
+
+#: Metric rows of the default run: the report's first run by run id.
+MODEL_METRICS_SQL = f"""
+WITH report AS ({EVALUATION_REPORT_SQL}),
+chosen AS (SELECT * FROM report WHERE run_id = (SELECT min(run_id) FROM report))
+SELECT 'precision' AS metric, precision AS value FROM chosen
+UNION ALL SELECT 'recall', recall FROM chosen
+UNION ALL SELECT 'f1', f1 FROM chosen
+UNION ALL SELECT 'auc', auc FROM chosen
+"""
+
+BEST_MODEL_PER_METRIC_SQL = f"""
+WITH report AS ({EVALUATION_REPORT_SQL}),
+long AS (
+  SELECT task, 'precision' AS metric, run_id, model_name, precision AS value FROM report
+  UNION ALL SELECT task, 'recall', run_id, model_name, recall FROM report
+  UNION ALL SELECT task, 'f1', run_id, model_name, f1 FROM report
+  UNION ALL SELECT task, 'auc', run_id, model_name, auc FROM report
+), ranked AS (
+  SELECT *, max(value) OVER (PARTITION BY task, metric) AS best FROM long WHERE value IS NOT NULL
+)
+SELECT task, metric, run_id, model_name, value FROM ranked WHERE value = best
+"""
+
+PUBLISHED_RESULTS_SQL = r"""
+WITH named AS (
+  SELECT origin, model_name, value,
+         replace(lower(regexp_replace(metric, '^\s+|\s+$', '', 'g')), '-', '_') AS m
+  FROM published_scores
+), canonical AS (
+  SELECT origin, model_name, value, CASE WHEN m = 'f1_score' THEN 'f1' ELSE m END AS metric FROM named
+)
+SELECT origin, model_name,
+       max(CASE WHEN metric = 'accuracy' THEN value END) AS accuracy,
+       max(CASE WHEN metric = 'precision' THEN value END) AS precision,
+       max(CASE WHEN metric = 'recall' THEN value END) AS recall,
+       max(CASE WHEN metric = 'f1' THEN value END) AS f1,
+       max(CASE WHEN metric = 'auc' THEN value END) AS auc
+FROM canonical GROUP BY origin, model_name
+"""
+
+COMPARE_WITH_PUBLISHED_SQL = f"""
+SELECT 'own' AS origin, run_id, model_name, CAST(NULL AS DOUBLE) AS accuracy, precision, recall, f1, auc
+FROM ({EVALUATION_REPORT_SQL})
+UNION ALL
+SELECT origin, CAST(NULL AS VARCHAR) AS run_id, model_name, accuracy, precision, recall, f1, auc
+FROM ({PUBLISHED_RESULTS_SQL})
+"""
+
+PSEUDO_LABEL_SQL = f"""
+WITH chosen AS (
+  SELECT arg_max(run_id, (started_at, run_id)) AS run_id FROM model_runs
+  WHERE status = 'completed' AND preset = 'cnn_tuned' AND kind = 'train' AND task = 'cell_type'
+)
+SELECT l.image_name, l.patient_id, l.is_cancerous, s.prediction AS cell_type,
+       CASE s.prediction WHEN 0 THEN 'fibroblast' WHEN 1 THEN 'inflammatory'
+                         WHEN 2 THEN 'epithelial' WHEN 3 THEN 'others' END AS cell_type_name,
+       list_max(s.probabilities) AS confidence
+FROM ({CURRENT_LABELS_SQL}) l
+JOIN ({CURRENT_SCORES_SQL}) s USING (image_name)
+WHERE l.dataset = 'extra' AND s.run_id = (SELECT run_id FROM chosen)
+"""
+
+COMBINE_DATASETS_SQL = f"""
+SELECT image_name, patient_id, dataset, cell_type, cell_type_name, is_cancerous,
+       'annotated' AS label_source
+FROM ({CURRENT_LABELS_SQL}) WHERE dataset = 'main'
+UNION ALL
+SELECT image_name, patient_id, 'extra', cell_type, cell_type_name, is_cancerous, 'predicted'
+FROM ({PSEUDO_LABEL_SQL})
+"""
+
+LIVE_EVALUATION_SQL = f"""
+SELECT run_id, count(*) AS images,
+       sum(CASE WHEN prediction = truth THEN 1 ELSE 0 END) AS correct,
+       avg(CASE WHEN prediction = truth THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM ({EVALUATION_PAIRS_SQL}) GROUP BY run_id
+"""

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from patchframe.operators import images as I
 from patchframe.operators import labels as L
 from patchframe.operators import tuning as TU
-from patchframe.plans.common import table, write_parquet
+from patchframe.plans.common import CURRENT_LABELS_SQL, table, write_parquet
+from patchframe.plans.tuning import CURRENT_TRIALS_SQL
 from patchframe.sources import model_store
 
 LABEL_OUT = ["image_name", "patient_id", "cell_type", "cell_type_name", "is_cancerous",
@@ -54,3 +55,14 @@ def model_store_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     model_store.save_models(table(spark, tables_dir, "model_tensors"), path)
     loaded = model_store.with_size(model_store.load_models(spark, path))
     return loaded.select("model_name", "tensor", "shape", "values", "size")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the queries above with an exact answer.
+
+INGEST_LABELS_SQL = CURRENT_LABELS_SQL
+
+INGEST_TRIAL_RECORDS_SQL = f"""
+SELECT search_name, trial_id, status, score, best_step, message, hp_values, executions, written_at
+FROM ({CURRENT_TRIALS_SQL})
+"""

@@ -17,7 +17,10 @@ from patchframe.functions.keys import image_key
 from patchframe.operators import labels as L
 from patchframe.operators import metrics as M
 from patchframe.operators import runs as RU
+from patchframe.plans.common import CURRENT_LABELS_SQL
 from patchframe.plans.common import labels as current_labels
+from patchframe.plans.evaluation import LIVE_EVALUATION_SQL
+from patchframe.plans.tuning import RUN_PROGRESS_SQL
 from patchframe.session import new_output_dir
 from patchframe.sources import tables
 from patchframe.streaming.latest import read_latest, run_latest_stream
@@ -85,3 +88,12 @@ def run_progress(spark: SparkSession, tables_dir: str, state_dir: str | None = N
     run_latest_stream(stream, EPOCH_KEYS, RU.LOG_ORDER, [], changelog, checkpoint)
     current = read_latest(spark, changelog, stream.schema, EPOCH_KEYS, RU.LOG_ORDER, [])
     return RU.run_progress(current)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): once all input is processed, each stream's table
+# equals the batch answer over the whole input table.
+
+UPSERT_LABELS_STREAM_SQL = CURRENT_LABELS_SQL
+LIVE_EVALUATION_STREAM_SQL = LIVE_EVALUATION_SQL
+RUN_PROGRESS_STREAM_SQL = RUN_PROGRESS_SQL
