@@ -129,40 +129,101 @@ SEARCH_OUT = T.StructType([
     T.StructField("executions", T.IntegerType()),
     T.StructField("score", T.DoubleType()),
     T.StructField("best_step", T.IntegerType()),
+    T.StructField("source", T.StringType()),
 ])
 
 
+def _config_key(values: dict | None) -> tuple:
+    return tuple(sorted((k, round(float(v), 12)) for k, v in (values or {}).items() if v is not None))
+
+
+def _next_trial_ids(recorded: list[str], count: int) -> list[str]:
+    """``count`` new trial ids after the recorded ones, keeping their zero padding."""
+    numeric = [t for t in recorded if t is not None and t.isdigit()]
+    width = max((len(t) for t in numeric if t.startswith("0") and len(t) > 1), default=1)
+    start = max((int(t) for t in numeric), default=-1) + 1
+    return [str(start + i).zfill(width) for i in range(count)]
+
+
+def plan_search(spark: SparkSession, tables_dir: str, search_name: str, trials_count: int = 5,
+                seed: int = DEFAULT_SEED) -> tuple[list, list]:
+    """(completed trial rows, trials to run as (trial_id, hp_values)) for resuming a search.
+
+    Completed trials are kept as recorded.  Trials that never completed run
+    again: with their recorded configuration when it is readable, else with a
+    fresh draw.  New draws fill the search up to ``trials_count`` trials.
+    Fresh draws never repeat a configuration the search already holds.  The
+    lists hold one entry per trial of one search, a bounded, small set.
+    """
+    current = trials(spark, tables_dir).where(F.col("search_name") == search_name)
+    records = table(spark, tables_dir, "trial_records").where(F.col("search_name") == search_name)
+    completed = current.where(F.col("status") == "COMPLETED").select(
+        "trial_id", "hp_values", "executions", "score", "best_step").collect()
+    unfinished = TU.resume_search(records, current).join(
+        current.select("trial_id", "hp_values"), "trial_id", "left").orderBy("trial_id").collect()
+    taken = {_config_key(r["hp_values"]) for r in completed}
+    taken |= {_config_key(r["hp_values"]) for r in unfinished if r["hp_values"]}
+    recorded_ids = [r["trial_id"] for r in completed] + [r["trial_id"] for r in unfinished]
+    new_ids = _next_trial_ids(recorded_ids, max(0, trials_count - len(recorded_ids)))
+    need = [r["trial_id"] for r in unfinished if not r["hp_values"]] + new_ids
+    space = TU.declared_space(trials(spark, tables_dir), search_name)
+    draws = TU.search_candidates(spark, space, len(need) + len(taken), seed,
+                                 tag=f"search:{search_name}").collect()
+    fresh = []
+    for row in draws:
+        key = _config_key(row["hp_values"])
+        if key not in taken:
+            taken.add(key)
+            fresh.append(dict(row["hp_values"]))
+    todo = [(r["trial_id"], dict(r["hp_values"])) for r in unfinished if r["hp_values"]]
+    todo += list(zip(need, fresh))
+    return completed, todo
+
+
 def random_search(spark: SparkSession, tables_dir: str, search_name: str | None = None,
                   trials_count: int = 5, executions: int = 3, epochs: int = 10,
                   seed: int = DEFAULT_SEED) -> DataFrame:
-    """Train each drawn configuration ``executions`` times and score it by validation accuracy.
-
-    A stored search is resumed: candidates whose trial id is already
-    completed in the trial records are not trained again.  All remaining
-    (trial, execution) models train in the same pass over the data.  The
-    score of a trial is its best epoch's validation accuracy per execution,
-    averaged over executions.
+    """Run or resume random searches; return every trial with its score.
+
+    ``search_name`` names one search; by default every search stored in the
+    trial records is resumed.  Each trial to run (see :func:`plan_search`)
+    trains ``executions`` times, and all of a search's models train in the
+    same passes over the data.  A trial's score is its best epoch's
+    validation accuracy per execution, averaged over executions.  Completed
+    trials are returned as recorded (``source`` 'recorded') and never trained
+    again; the others come back with ``source`` 'trained'.
     """
-    current = trials(spark, tables_dir)
-    if search_name is None:
-        search_name = current.agg(F.min("search_name")).first()[0] or "search"
-    space = TU.declared_space(current, search_name)
-    cands = TU.search_candidates(spark, space, trials_count, seed, tag=f"search:{search_name}")
-    done = current.where((F.col("search_name") == search_name) & (F.col("status") == "COMPLETED")) \
-        .select("trial_id")
-    todo = cands.join(done, "trial_id", "left_anti").collect()
+    if search_name is not None:
+        names = [search_name]
+    else:
+        names = [r[0] for r in table(spark, tables_dir, "trial_records").select("search_name")
+                 .distinct().orderBy("search_name").collect()] or ["search"]
+    out = None
+    for name in names:
+        one = run_search(spark, tables_dir, name, trials_count, executions, epochs, seed)
+        out = one if out is None else out.unionByName(one)
+    return out
+
+
+def run_search(spark: SparkSession, tables_dir: str, search_name: str, trials_count: int = 5,
+               executions: int = 3, epochs: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Run or resume one search (see :func:`random_search`)."""
+    completed, todo = plan_search(spark, tables_dir, search_name, trials_count, seed)
+    recorded = spark.createDataFrame(
+        [(search_name, r["trial_id"], r["hp_values"], r["executions"], r["score"], r["best_step"],
+          "recorded") for r in completed], SEARCH_OUT)
     if not todo:
-        return spark.createDataFrame([], SEARCH_OUT)
+        return recorded
     task = _search_task(spark, tables_dir, search_name)
     data = training_set(spark, tables_dir, seed)
     candidates = {}
-    for row in todo:
-        opts = _hp_options(row["hp_values"])
+    for index, (trial_id, values) in enumerate(todo):
+        opts = _hp_options(values)
         spec = nn.build_spec("cnn_tuned", TASKS[task], filters=opts["filters"],
                              learning_rate=opts["learning_rate"], kernel=opts["kernel"])
         for e in range(executions):
-            candidates[f"{row['trial_id']}:{e}"] = {
-                "spec": spec, "params": nn.init_params(spec, seed + 1000 * e + int(row["trial_id"] or 0))}
+            candidates[f"{trial_id}:{e}"] = {
+                "spec": spec, "params": nn.init_params(spec, seed + 1000 * e + index)}
     _, history = TR.fit(spark, _task_rows(data, task, "train"), candidates, epochs=epochs, seed=seed,
                         augment=True, validation=_task_rows(data, task, "val"))
     hist = TR.history_frame(spark, history).select(
@@ -173,8 +234,11 @@ def random_search(spark: SparkSession, tables_dir: str, search_name: str | None
     per_trial = per_exec.groupBy("trial_id").agg(
         F.count("*").cast("int").alias("executions"), F.avg("best").alias("score"),
         F.max("best_step").cast("int").alias("best_step"))
-    return per_trial.join(cands, "trial_id").select(
-        F.lit(search_name).alias("search_name"), "trial_id", "hp_values", "executions", "score", "best_step")
+    configs = spark.createDataFrame([(t, v) for t, v in todo], "trial_id string, hp_values map<string,double>")
+    trained = per_trial.join(configs, "trial_id").select(
+        F.lit(search_name).alias("search_name"), "trial_id", "hp_values", "executions", "score",
+        "best_step", F.lit("trained").alias("source"))
+    return recorded.unionByName(trained)
 
 
 def best_configurations(spark: SparkSession, tables_dir: str) -> dict:

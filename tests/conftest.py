@@ -6,7 +6,6 @@ import datetime as dt
 import math
 import os
 import sys
-import tempfile
 import time
 
 import pytest
@@ -34,8 +33,6 @@ def spark():
     session = build_session("local[8]", "patchframe-tests", shuffle_partitions=8,
                             extra={"spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="patchframe-test-"))
     yield session
 
 
