@@ -71,13 +71,39 @@ def current_scores(score_log: DataFrame, t: float = 0.5) -> DataFrame:
     )
 
 
-def evaluation_pairs(scores: DataFrame, labels: DataFrame) -> DataFrame:
-    """Current scores joined to labels; ``truth`` by task; unlabelled or NULL truths dropped."""
+def evaluation_pairs(scores: DataFrame, labels: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Current scores joined to labels; ``truth`` by task; unlabelled or NULL truths dropped.
+
+    ``keep`` names further label columns to carry along (for example ``patient_id``).
+    """
     truth = (F.when(F.col("task") == "is_cancerous", F.col("is_cancerous"))
              .when(F.col("task") == "cell_type", F.col("cell_type")))
-    joined = scores.join(labels.select("image_name", "is_cancerous", "cell_type"), "image_name")
+    joined = scores.join(labels.select("image_name", "is_cancerous", "cell_type", *keep), "image_name")
     return joined.withColumn("truth", truth.cast("int")).where(F.col("truth").isNotNull()).select(
-        "run_id", "task", "image_name", "probabilities", "prediction", "truth")
+        "run_id", "task", "image_name", "probabilities", "prediction", "truth", *keep)
+
+
+def group_accuracy(pairs: DataFrame, group: str) -> DataFrame:
+    """Images, correct predictions and accuracy per (run, task, group value)."""
+    right = (F.col("prediction") == F.col("truth")).cast("long")
+    return pairs.groupBy("run_id", "task", group).agg(
+        F.count(F.lit(1)).alias("images"), F.sum(right).alias("correct"),
+        F.avg(right.cast("double")).alias("accuracy"))
+
+
+def calibration_bins(pairs: DataFrame, bins: int = 10) -> DataFrame:
+    """Reliability table: per run and confidence bin, images, mean confidence and accuracy.
+
+    Confidence is the probability of the predicted class; bin ``b`` covers
+    ``[b / bins, (b + 1) / bins)``, the top bin including 1.
+    """
+    conf = confidence("probabilities")
+    binned = pairs.select("run_id", "task", conf.alias("confidence"),
+                          F.least(F.floor(conf * bins), F.lit(bins - 1)).cast("int").alias("bin"),
+                          (F.col("prediction") == F.col("truth")).cast("double").alias("right"))
+    return binned.groupBy("run_id", "task", "bin").agg(
+        F.count(F.lit(1)).alias("images"), F.avg("confidence").alias("mean_confidence"),
+        F.avg("right").alias("accuracy"))
 
 
 def confusion_counts(pairs: DataFrame) -> DataFrame:

@@ -122,6 +122,24 @@ def pseudo_label(spark: SparkSession, tables_dir: str, run_id: str | None = None
     return write_parquet(spark, pseudo_labels(spark, tables_dir, run_id), "pseudo_labels")
 
 
+def per_patient_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and patient: scored images, correct predictions and accuracy.
+
+    Shows whether a model's accuracy holds across patients or rests on a
+    few large ones.  A hash aggregate with partial aggregation, so a patient
+    holding a tenth of the images is merged from small partial counts.
+    """
+    paired = M.evaluation_pairs(scores(spark, tables_dir), labels(spark, tables_dir), ("patient_id",))
+    return M.group_accuracy(paired, "patient_id").select(
+        "run_id", "task", "patient_id", "images", "correct", "accuracy")
+
+
+def calibration_bins(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
+    """Per run, how often predictions in each confidence band are right (reliability table)."""
+    return M.calibration_bins(pairs(spark, tables_dir), bins).select(
+        "run_id", "task", "bin", "images", "mean_confidence", "accuracy")
+
+
 def combine_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write and return main labels stacked with the pseudo-labelled extra images."""
     combined = ST.combine_datasets(labels(spark, tables_dir), pseudo_labels(spark, tables_dir))
@@ -369,3 +387,24 @@ SELECT run_id, count(*) AS images,
        avg(CASE WHEN prediction = truth THEN 1.0 ELSE 0.0 END) AS accuracy
 FROM ({EVALUATION_PAIRS_SQL}) GROUP BY run_id
 """
+
+PER_PATIENT_ACCURACY_SQL = f"""
+SELECT p.run_id, p.task, l.patient_id, count(*) AS images,
+       sum(CASE WHEN p.prediction = p.truth THEN 1 ELSE 0 END) AS correct,
+       avg(CASE WHEN p.prediction = p.truth THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM ({EVALUATION_PAIRS_SQL}) p JOIN ({CURRENT_LABELS_SQL}) l USING (image_name)
+GROUP BY p.run_id, p.task, l.patient_id
+"""
+
+CALIBRATION_BINS_SQL = f"""
+WITH graded AS (
+  SELECT run_id, task,
+         CASE WHEN len(probabilities) = 1 THEN greatest(probabilities[1], 1 - probabilities[1])
+              ELSE list_max(probabilities) END AS confidence,
+         CASE WHEN prediction = truth THEN 1.0 ELSE 0.0 END AS right_answer
+  FROM ({EVALUATION_PAIRS_SQL})
+)
+SELECT run_id, task, CAST(least(floor(confidence * 10), 9) AS INTEGER) AS bin, count(*) AS images,
+       avg(confidence) AS mean_confidence, avg(right_answer) AS accuracy
+FROM graded GROUP BY ALL
+"""

@@ -40,6 +40,28 @@ def patient_split(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED
     return S.group_split(_split_input(spark, tables_dir), "patient_id", seed).select(*SPLIT_COLUMNS)
 
 
+def split_leakage(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Patients, and their images, shared by each pair of sets of the standard split.
+
+    The standard split is stratified by patient, so one patient's images
+    land in several sets; this measures how far.  Images are first counted
+    per (patient, set), so the self-join sees at most three rows per patient
+    whatever the patient's size.
+    """
+    per = assign_splits(spark, tables_dir, seed).groupBy("patient_id", "split").agg(
+        F.count(F.lit(1)).alias("images"))
+    a, b = per.alias("a"), per.alias("b")
+    shared = a.join(b, (F.col("a.patient_id") == F.col("b.patient_id")) & (F.col("a.split") < F.col("b.split")))
+    counted = shared.groupBy(F.col("a.split").alias("split_a"), F.col("b.split").alias("split_b")).agg(
+        F.count(F.lit(1)).alias("shared_patients"),
+        F.sum(F.col("a.images") + F.col("b.images")).alias("shared_images"))
+    grid = spark.createDataFrame([("test", "train"), ("test", "val"), ("train", "val")],
+                                 "split_a string, split_b string")
+    return grid.join(counted, ["split_a", "split_b"], "left").select(
+        "split_a", "split_b", F.coalesce("shared_patients", F.lit(0)).alias("shared_patients"),
+        F.coalesce("shared_images", F.lit(0)).alias("shared_images"))
+
+
 def split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.split_summary(assign_splits(spark, tables_dir))
 

@@ -57,6 +57,8 @@ CASES = {
     "compare_with_published": (evaluation.compare_with_published, evaluation.COMPARE_WITH_PUBLISHED_SQL),
     "pseudo_label": (evaluation.pseudo_label, evaluation.PSEUDO_LABEL_SQL),
     "combine_datasets": (evaluation.combine_datasets, evaluation.COMBINE_DATASETS_SQL),
+    "per_patient_accuracy": (evaluation.per_patient_accuracy, evaluation.PER_PATIENT_ACCURACY_SQL),
+    "calibration_bins": (evaluation.calibration_bins, evaluation.CALIBRATION_BINS_SQL),
     "trial_scores": (tuning.trial_scores, tuning.TRIAL_SCORES_SQL),
     "best_trials": (tuning.best_trials, tuning.BEST_TRIALS_SQL),
     "resume_search": (tuning.resume_search, tuning.RESUME_SEARCH_SQL),

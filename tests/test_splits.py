@@ -90,3 +90,18 @@ def test_sample_per_class_takes_min_k_n_per_class(spark):
     got = Counter(r.cell_type for r in out)
     assert got == {c: min(9, n) for c, n in counts.items()}
     assert len({r.image_name for r in out}) == len(out)
+
+
+def test_split_leakage_counts_patients_in_two_sets(spark):
+    from conftest import tables_dir
+    from patchframe.plans import splits
+    folder = tables_dir("sf0.01")
+    assigned = splits.assign_splits(spark, folder).collect()
+    per = Counter((r.patient_id, r.split) for r in assigned)
+    want = {}
+    for a, b in [("test", "train"), ("test", "val"), ("train", "val")]:
+        both = [p for p in {p for p, _ in per} if (p, a) in per and (p, b) in per]
+        want[(a, b)] = (len(both), sum(per[(p, a)] + per[(p, b)] for p in both))
+    got = {(r.split_a, r.split_b): (r.shared_patients, r.shared_images)
+           for r in splits.split_leakage(spark, folder).collect()}
+    assert got == want
