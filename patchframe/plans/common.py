@@ -45,6 +45,17 @@ def labelled_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.labelled_images(labels(spark, tables_dir), pixels(spark, tables_dir))
 
 
+def labelled_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main labels that have a decodable image, without the pixels (lazy).
+
+    The same rows as :func:`labelled_images`, found by a semi-join on the
+    decodable names, so no pixel bytes are shuffled for jobs that only need
+    names and labels (splits, samples).
+    """
+    names = pixels(spark, tables_dir).select("image_name")
+    return L.main_labels(labels(spark, tables_dir)).join(names, "image_name", "left_semi")
+
+
 def scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.current_scores(table(spark, tables_dir, "score_log"))
 
@@ -57,6 +68,16 @@ def confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.confusion_counts(pairs(spark, tables_dir))
 
 
+def confusion_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The confusion table computed once and written: at most 16 rows per run.
+
+    Jobs that derive several metrics from it read the small written table,
+    so the scan, dedupe and label join of the scored rows run a single time
+    however many metric branches follow.
+    """
+    return write_parquet(spark, confusion(spark, tables_dir).coalesce(1), "confusion")
+
+
 def trials(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed, _ = TU.parse_trials(table(spark, tables_dir, "trial_records"))
     return TU.current_trials(parsed)

@@ -9,7 +9,8 @@ from patchframe.operators import metrics as M
 from patchframe.operators import reports as R
 from patchframe.operators import selftrain as ST
 from patchframe.plans.common import (CONFUSION_COUNTS_SQL, CURRENT_LABELS_SQL, CURRENT_SCORES_SQL,
-                                     EVALUATION_PAIRS_SQL, PER_CLASS_SQL, confusion, labels, pairs,
+                                     EVALUATION_PAIRS_SQL, PER_CLASS_SQL, confusion, confusion_table,
+                                     labels, pairs,
                                      scores, table, write_parquet)
 from patchframe.session import new_output_dir
 from patchframe.sources import reports as csv_reports
@@ -59,7 +60,7 @@ def ranking_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.classification_report(confusion(spark, tables_dir))
+    return M.classification_report(confusion_table(spark, tables_dir))
 
 
 def evaluate_loss_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,8 +68,8 @@ def evaluate_loss_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The evaluation report (lazy)."""
-    return R.evaluation_report(confusion(spark, tables_dir), table(spark, tables_dir, "model_runs"))
+    """The evaluation report over the written confusion table."""
+    return R.evaluation_report(confusion_table(spark, tables_dir), table(spark, tables_dir, "model_runs"))
 
 
 def evaluation_report(spark: SparkSession, tables_dir: str) -> DataFrame:

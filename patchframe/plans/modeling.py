@@ -35,11 +35,14 @@ HISTORY_COLUMNS = ["model_name", "task", "epoch", "loss", "accuracy", "val_loss"
 def training_set(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Labelled main images with their split, written once.
 
-    The split is ranked on narrow rows (name, patient, labels); pixels are
-    joined back afterwards, so the wide rows are shuffled once.
+    The labelled images are decoded and written first; the split is ranked
+    on narrow rows (name, patient, labels) of that table and the pixels are
+    joined back afterwards, so every file is decoded once and the wide rows
+    are shuffled once.
     """
     lab = L.main_labels(labels(spark, tables_dir))
-    images = L.attach_images(lab, pixels(spark, tables_dir)).where("has_image")
+    images = write_parquet(spark, L.attach_images(lab, pixels(spark, tables_dir)).where("has_image").select(
+        "image_name", "patient_id", "cell_type", "is_cancerous", "pixels"), "labelled_images")
     narrow = images.select("image_name", "patient_id", "cell_type", "is_cancerous")
     assigned = S.train_val_test_split(narrow, "patient_id", seed)
     joined = assigned.join(images.select("image_name", "pixels"), "image_name")

@@ -8,14 +8,20 @@ from pyspark.sql import functions as F
 from patchframe.functions.draws import DEFAULT_SEED
 from patchframe.operators import metrics as M
 from patchframe.operators import split as S
-from patchframe.plans.common import labelled_images, write_parquet
+from patchframe.plans.common import labelled_images, labelled_names, write_parquet
 
 SPLIT_COLUMNS = ["image_name", "patient_id", "split"]
 
 
 def _split_input(spark, tables_dir):
-    return labelled_images(spark, tables_dir).select("image_name", "patient_id", "cell_type",
-                                                     "is_cancerous")
+    """Narrow rows of the labelled main images, written once.
+
+    The split reads its input in several branches (stratum sizes, quotas,
+    ranks); writing the four narrow columns first means the labels are
+    cleaned and the images decoded once, not once per branch.
+    """
+    rows = labelled_names(spark, tables_dir).select("image_name", "patient_id", "cell_type", "is_cancerous")
+    return write_parquet(spark, rows, "split_input")
 
 
 def assign_splits(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -101,8 +107,8 @@ def one_hot_labels(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEE
 
 
 def sample_per_class(spark: SparkSession, tables_dir: str, k: int = 9, seed: int = DEFAULT_SEED) -> DataFrame:
-    return S.sample_per_class(labelled_images(spark, tables_dir), k, seed)
+    return S.sample_per_class(labelled_names(spark, tables_dir), k, seed)
 
 
 def first_per_class(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.first_per_class(labelled_images(spark, tables_dir))
+    return S.first_per_class(labelled_names(spark, tables_dir))
