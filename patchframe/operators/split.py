@@ -83,17 +83,18 @@ def stratified_split(rows: DataFrame, fraction=0.2, stratum: str = "patient_id",
     the strata, if any stratum has fewer than two rows.
 
     The quota table has one row per stratum; it is computed by one small
-    window over strata, not over rows.
+    window over strata, not over rows.  The check for small strata runs
+    inside the same job (``raise_error`` on the quota table), so building
+    the split triggers no separate pass over the rows.
     """
     strata = rows.groupBy(stratum).agg(F.count(F.lit(1)).alias("n"))
-    small = strata.where(F.col("n") < 2).select(stratum).limit(5).collect()
-    if small:
-        names = ", ".join(str(r[0]) for r in small)
-        raise ValueError(f"stratum {stratum} has fewer than two rows: {names}")
     quotas = split_quotas(strata, fraction, stratum)
+    checked = F.when(F.col("n") < 2, F.raise_error(F.concat(
+        F.lit(f"stratum {stratum} has fewer than two rows: "),
+        F.coalesce(F.col(stratum).cast("string"), F.lit("NULL"))))).otherwise(F.col("keep"))
     keyed = rows.withColumn("_key", draw_key(seed, tag, key))
     ranked = rank_within(keyed, [stratum], "_key", key)
-    return (ranked.join(quotas.select(stratum, "keep"), stratum)
+    return (ranked.join(quotas.select(stratum, checked.cast("long").alias("keep")), stratum)
             .withColumn("split", F.when(F.col("position") <= F.col("keep"), F.lit(kept))
                         .otherwise(F.lit(held)))
             .drop("_key", "position", "keep"))

@@ -49,6 +49,11 @@ def training_set(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED)
     return write_parquet(spark, joined, "training_set")
 
 
+def _split_rows(data: DataFrame, split: str) -> DataFrame:
+    """Rows of one split with both task labels, for models that name their label column."""
+    return data.where(F.col("split") == split).select("image_name", *TASKS, "pixels")
+
+
 def _task_rows(data: DataFrame, task: str, split: str) -> DataFrame:
     return data.where(F.col("split") == split).select(
         "image_name", F.col(task).cast("int").alias("label"), "pixels")
@@ -74,23 +79,25 @@ def _save(spark: SparkSession, models: dict, names: dict) -> str:
 def train_preset(spark: SparkSession, tables_dir: str, preset: str, augment: bool,
                  epochs: int = 10, seed: int = DEFAULT_SEED, data: DataFrame | None = None,
                  hp: dict | None = None) -> tuple[DataFrame, dict]:
-    """Train one preset for both tasks; return (history, trained models by task)."""
+    """Train one preset for both tasks; return (history, trained models by task).
+
+    The two task models train in the same passes over the training rows,
+    each reading its own label column.
+    """
     data = data if data is not None else training_set(spark, tables_dir, seed)
-    history, names, tasks, trained = [], {}, {}, {}
+    names, tasks, candidates = {}, {}, {}
     for task, classes in TASKS.items():
         opts = (hp or {}).get(task, {})
         spec = nn.build_spec(preset, classes, filters=opts.get("filters"),
                              learning_rate=opts.get("learning_rate", 1e-3), kernel=opts.get("kernel", 3))
         key = f"{preset}:{task}"
-        models, hist = TR.fit(spark, _task_rows(data, task, "train"),
-                              {key: {"spec": spec, "params": nn.init_params(spec, seed)}},
-                              epochs=epochs, seed=seed, augment=augment,
-                              validation=_task_rows(data, task, "val"))
-        history += hist
+        candidates[key] = {"spec": spec, "params": nn.init_params(spec, seed), "label": task}
         names[key] = _model_name(preset, task)
         tasks[key] = task
-        trained[task] = models[key]
-    _save(spark, {k: trained[tasks[k]] for k in names}, names)
+    models, history = TR.fit(spark, _split_rows(data, "train"), candidates, epochs=epochs, seed=seed,
+                             augment=augment, validation=_split_rows(data, "val"))
+    trained = {tasks[k]: m for k, m in models.items()}
+    _save(spark, models, names)
     return _history(spark, history, names, tasks), trained
 
 
@@ -278,17 +285,16 @@ def retrain_combined(spark: SparkSession, tables_dir: str, epochs: int = 10,
     extra = pseudo_labels(spark, tables_dir).join(pixels(spark, tables_dir).select("image_name", "pixels"),
                                                   "image_name")
     keep = F.lit(True) if include_holdout else (F.col("split") == "train")
-    history, names, tasks = [], {}, {}
+    main = data.where(keep).select("image_name", *TASKS, "pixels")
+    combined = main.unionByName(extra.select("image_name", *TASKS, "pixels"))
+    names, tasks, candidates = {}, {}, {}
     for task, model in tuned.items():
-        main = data.where(keep).select("image_name", F.col(task).cast("int").alias("label"), "pixels")
-        more = extra.select("image_name", F.col(task).cast("int").alias("label"), "pixels")
-        combined = main.unionByName(more).where(F.col("label").isNotNull())
         key = f"combined:{task}"
-        _, hist = TR.fit(spark, combined, {key: model}, epochs=epochs, seed=seed + 1, augment=False,
-                         validation=_task_rows(data, task, "val"))
-        history += hist
+        candidates[key] = {**model, "label": task}
         names[key] = f"CNN tuned, combined data ({TASK_TITLES[task]})"
         tasks[key] = task
+    _, history = TR.fit(spark, combined, candidates, epochs=epochs, seed=seed + 1, augment=False,
+                        validation=_split_rows(data, "val"))
     return _history(spark, history, names, tasks)
 
 

@@ -47,8 +47,9 @@ def test_stratified_split_keeps_the_exact_quota_per_stratum(spark):
 
 
 def test_a_stratum_with_one_row_fails_naming_it(spark):
-    with pytest.raises(ValueError, match="99"):
-        S.stratified_split(_rows(spark, {1: 5, 99: 1}), 0.2, "patient_id")
+    from pyspark.errors import SparkRuntimeException
+    with pytest.raises(SparkRuntimeException, match="fewer than two rows: 99"):
+        S.stratified_split(_rows(spark, {1: 5, 99: 1}), 0.2, "patient_id").collect()
 
 
 def test_train_val_test_sizes_follow_the_quota_rule(spark):
