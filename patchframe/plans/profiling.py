@@ -241,3 +241,9 @@ SELECT image_name, [CAST(cell_type = 0 AS INTEGER), CAST(cell_type = 1 AS INTEGE
                     CAST(cell_type = 2 AS INTEGER), CAST(cell_type = 3 AS INTEGER)] AS indicators
 FROM {_MAIN}
 """
+
+#: Exact distinct image keys per dataset: the value the HyperLogLog estimate approximates.
+IMAGE_KEYS_PER_DATASET_SQL = f"""
+SELECT dataset, count(DISTINCT {_RAW_KEY}) AS images FROM cell_labels
+WHERE dataset IS NOT NULL GROUP BY dataset
+"""
