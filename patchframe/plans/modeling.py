@@ -217,7 +217,12 @@ def random_search(spark: SparkSession, tables_dir: str, search_name: str | None
 
 def run_search(spark: SparkSession, tables_dir: str, search_name: str, trials_count: int = 5,
                executions: int = 3, epochs: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Run or resume one search (see :func:`random_search`)."""
+    """Run or resume one search (see :func:`random_search`).
+
+    The trials it trains are also written as trial documents, in the layout
+    of the trial records, under the shared folder; appended to the trial
+    record table they let a later resume skip them.
+    """
     completed, todo = plan_search(spark, tables_dir, search_name, trials_count, seed)
     recorded = spark.createDataFrame(
         [(search_name, r["trial_id"], r["hp_values"], r["executions"], r["score"], r["best_step"],
@@ -245,6 +250,8 @@ def run_search(spark: SparkSession, tables_dir: str, search_name: str, trials_co
         F.count("*").cast("int").alias("executions"), F.avg("best").alias("score"),
         F.max("best_step").cast("int").alias("best_step"))
     configs = spark.createDataFrame([(t, v) for t, v in todo], "trial_id string, hp_values map<string,double>")
+    space = TU.declared_space(trials(spark, tables_dir), search_name)
+    write_parquet(spark, TU.trial_documents(hist, configs, search_name, space), "trial_records")
     trained = per_trial.join(configs, "trial_id").select(
         F.lit(search_name).alias("search_name"), "trial_id", "hp_values", "executions", "score",
         "best_step", F.lit("trained").alias("source"))

@@ -45,3 +45,23 @@ def test_continuous_spaces_draw_k_values_in_range(spark):
     space = [{"class_name": "Float", "name": "lr", "min_value": 1e-4, "max_value": 1e-1, "sampling": "log"}]
     rows = TU.search_candidates(spark, space, k=7, seed=1).collect()
     assert len(rows) == 7 and all(1e-4 <= r.hp_values["lr"] <= 1e-1 for r in rows)
+
+
+def test_written_trial_documents_parse_back_as_completed(spark):
+    from pyspark.sql import functions as F
+    history = spark.createDataFrame(
+        [("7", e, step, 0.5 + 0.01 * step + 0.001 * e) for e in range(3) for step in range(1, 5)],
+        "trial_id string, execution int, epoch int, val_accuracy double")
+    configs = spark.createDataFrame([("7", {"filters": 64.0, "learning_rate": 0.001})],
+                                    "trial_id string, hp_values map<string,double>")
+    docs = TU.trial_documents(history, configs, "made_up_search", TU.DEFAULT_SPACE)
+    parsed, torn = TU.parse_trials(docs)
+    assert torn.count() == 0
+    current = TU.current_trials(parsed)
+    row = current.collect()[0]
+    assert row.status == "COMPLETED" and row.executions == 3 and row.best_step == 4
+    assert dict(row.hp_values) == {"filters": 64.0, "learning_rate": 0.001}
+    scored = TU.trial_scores(current).collect()[0]
+    assert scored.matches is True and abs(scored.score - (0.54 + 0.001)) < 1e-12
+    space = TU.declared_space(current.withColumn("search_name", F.lit("made_up_search")), "made_up_search")
+    assert [e["name"] for e in space] == ["filters", "learning_rate"]
