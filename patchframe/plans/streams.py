@@ -23,7 +23,7 @@ from patchframe.plans.evaluation import LIVE_EVALUATION_SQL
 from patchframe.plans.tuning import RUN_PROGRESS_SQL
 from patchframe.session import new_output_dir
 from patchframe.sources import tables
-from patchframe.streaming.latest import read_latest, run_latest_stream
+from patchframe.streaming.latest import compact, read_latest, run_latest_stream
 
 LABEL_KEYS = ["image_key"]
 LABEL_ORDER = ["received_at", "annotated_at"]
@@ -35,6 +35,10 @@ SCORE_VALUES = ["task", "probabilities"]
 
 EPOCH_KEYS = ["run_id", "epoch"]
 
+#: Micro-batches after which a stream's changelog gets a snapshot, so reads
+#: stay bounded by one snapshot plus at most this many batch folders.
+COMPACT_EVERY = 20
+
 
 def _dirs(spark: SparkSession, name: str, state_dir: str | None) -> tuple[str, str]:
     base = state_dir or new_output_dir(spark, name)
@@ -42,29 +46,33 @@ def _dirs(spark: SparkSession, name: str, state_dir: str | None) -> tuple[str, s
 
 
 def label_stream_tables(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
-                        max_files_per_trigger: int = 1) -> tuple[DataFrame, DataFrame]:
+                        max_files_per_trigger: int = 1, compact_every: int = COMPACT_EVERY
+                        ) -> tuple[DataFrame, DataFrame]:
     """Run the label upsert stream; return (current label table, quarantine)."""
     changelog, checkpoint = _dirs(spark, "label_stream", state_dir)
     stream = tables.read_stream(spark, tables_dir, "cell_labels", max_files_per_trigger)
     stream = stream.withColumn("image_key", image_key("image_name"))
     run_latest_stream(stream, LABEL_KEYS, LABEL_ORDER, LABEL_VALUES, changelog, checkpoint)
     schema = stream.schema
+    compact(spark, changelog, schema, LABEL_KEYS, LABEL_ORDER, LABEL_VALUES, compact_every)
     current = read_latest(spark, changelog, schema, LABEL_KEYS, LABEL_ORDER, LABEL_VALUES)
     return L.validate_current(current)
 
 
-def upsert_labels_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+def upsert_labels_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                         compact_every: int = COMPACT_EVERY) -> DataFrame:
     """The label table kept current by a stream of label rows and corrections."""
-    return label_stream_tables(spark, tables_dir, state_dir)[0]
+    return label_stream_tables(spark, tables_dir, state_dir, compact_every=compact_every)[0]
 
 
 def current_scores_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
-                          max_files_per_trigger: int = 1) -> DataFrame:
+                          max_files_per_trigger: int = 1, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Run the score stream; return the current score per (run, image) with predictions."""
     changelog, checkpoint = _dirs(spark, "score_stream", state_dir)
     stream = tables.read_stream(spark, tables_dir, "score_log", max_files_per_trigger).where(
         F.col("probabilities").isNotNull())
     run_latest_stream(stream, SCORE_KEYS, SCORE_ORDER, SCORE_VALUES, changelog, checkpoint)
+    compact(spark, changelog, stream.schema, SCORE_KEYS, SCORE_ORDER, SCORE_VALUES, compact_every)
     latest = read_latest(spark, changelog, stream.schema, SCORE_KEYS, SCORE_ORDER, SCORE_VALUES)
     return latest.select(*SCORE_KEYS, "task", "probabilities",
                          M.predict("probabilities").alias("prediction"))
@@ -81,11 +89,12 @@ def live_evaluation(spark: SparkSession, tables_dir: str, state_dir: str | None
 
 
 def run_progress(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
-                 max_files_per_trigger: int = 1) -> DataFrame:
+                 max_files_per_trigger: int = 1, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Per-run training progress kept current by a stream of epoch log lines."""
     changelog, checkpoint = _dirs(spark, "epoch_stream", state_dir)
     stream = tables.read_stream(spark, tables_dir, "epoch_log", max_files_per_trigger)
     run_latest_stream(stream, EPOCH_KEYS, RU.LOG_ORDER, [], changelog, checkpoint)
+    compact(spark, changelog, stream.schema, EPOCH_KEYS, RU.LOG_ORDER, [], compact_every)
     current = read_latest(spark, changelog, stream.schema, EPOCH_KEYS, RU.LOG_ORDER, [])
     return RU.run_progress(current)
 

@@ -27,9 +27,10 @@ def test_label_upserts_survive_restarts_and_reordering(spark, tmp_path):
     state = str(tmp_path / "state")
     for i, part in enumerate(parts):
         pq.write_table(part, target / f"part-{i}.parquet")
-        current = streams.upsert_labels_stream(spark, str(tmp_path), state_dir=state)
+        current = streams.upsert_labels_stream(spark, str(tmp_path), state_dir=state, compact_every=2)
     expected = ingest.ingest_labels(spark, folder).collect()
     assert_same_rows(current.collect(), expected)
+    assert os.listdir(tmp_path / "state" / "changelog-snapshots")
     again = streams.upsert_labels_stream(spark, str(tmp_path), state_dir=state)
     assert_same_rows(again.collect(), expected)
 
@@ -40,6 +41,7 @@ def test_run_progress_survives_restarts(spark, tmp_path):
     state = str(tmp_path / "state")
     for i, part in enumerate(parts):
         pq.write_table(part, target / f"part-{i}.parquet")
-        current = streams.run_progress(spark, str(tmp_path), state_dir=state)
+        current = streams.run_progress(spark, str(tmp_path), state_dir=state, compact_every=2)
     from conftest import duckdb_rows
     assert_same_rows(current.collect(), duckdb_rows(folder, tuning.RUN_PROGRESS_SQL))
+    assert len(os.listdir(tmp_path / "state" / "changelog-snapshots")) >= 2
