@@ -24,8 +24,15 @@ RANK_BUCKETS = 256
 
 
 def rank_within(df: DataFrame, groups: list[str], key: str, tie: str,
-                buckets: int = RANK_BUCKETS, name: str = "position") -> DataFrame:
-    """Add ``name``: 1-based rank of ``key`` (a hex md5) within each group, ties by ``tie``."""
+                buckets: int = RANK_BUCKETS, name: str = "position",
+                per_group: DataFrame | None = None) -> DataFrame:
+    """Add ``name``: 1-based rank of ``key`` (a hex md5) within each group, ties by ``tie``.
+
+    ``per_group`` (one row per group) adds its columns to every row.  It is
+    joined to the small (group, bucket) offsets table first, so the one join
+    with the rows is on (group, bucket) and a hot group stays spread over
+    its buckets.
+    """
     b = "_bucket"
     with_bucket = df.withColumn(b, bucket_of(F.col(key), buckets))
     sizes = with_bucket.groupBy(*groups, b).agg(F.count(F.lit(1)).alias("_size"))
@@ -34,6 +41,8 @@ def rank_within(df: DataFrame, groups: list[str], key: str, tie: str,
         F.coalesce(F.sum("_size").over(
             Window.partitionBy(*groups).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0)).alias("_offset"))
+    if per_group is not None:
+        offsets = offsets.join(per_group, groups)
     local = Window.partitionBy(*groups, b).orderBy(key, tie)
     return (with_bucket.join(offsets, [*groups, b])
             .withColumn(name, F.row_number().over(local) + F.col("_offset"))
@@ -93,8 +102,9 @@ def stratified_split(rows: DataFrame, fraction=0.2, stratum: str = "patient_id",
         F.lit(f"stratum {stratum} has fewer than two rows: "),
         F.coalesce(F.col(stratum).cast("string"), F.lit("NULL"))))).otherwise(F.col("keep"))
     keyed = rows.withColumn("_key", draw_key(seed, tag, key))
-    ranked = rank_within(keyed, [stratum], "_key", key)
-    return (ranked.join(quotas.select(stratum, checked.cast("long").alias("keep")), stratum)
+    ranked = rank_within(keyed, [stratum], "_key", key,
+                         per_group=quotas.select(stratum, checked.cast("long").alias("keep")))
+    return (ranked
             .withColumn("split", F.when(F.col("position") <= F.col("keep"), F.lit(kept))
                         .otherwise(F.lit(held)))
             .drop("_key", "position", "keep"))
