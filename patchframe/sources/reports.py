@@ -9,6 +9,7 @@ empty string as ``""``, which keeps the two apart on the way back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 REPORT = T.StructType([
@@ -32,7 +33,15 @@ def write_csv(df: DataFrame, path: str) -> None:
      .options(**{k: v for k, v in _CSV.items() if k != "multiLine"}).csv(path))
 
 
+#: Read-side stand-in for a quoted empty field; the reader would otherwise
+#: turn it into NULL like an unquoted empty one.  Mapped back to "" below.
+_EMPTY = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = REPORT) -> DataFrame:
     """Read a CSV folder written by :func:`write_csv` with a declared schema."""
-    return (spark.read.schema(schema).options(**_CSV).option("mode", "FAILFAST")
-            .option("emptyValue", "").csv(path))
+    raw = (spark.read.schema(schema).options(**_CSV).option("mode", "FAILFAST")
+           .option("emptyValue", _EMPTY).csv(path))
+    cols = [F.when(F.col(f.name) == _EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields]
+    return raw.select(*cols)
