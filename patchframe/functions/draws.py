@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Default seed, the one the original notebook fixes for every library.
+#: Default seed of every draw.
 DEFAULT_SEED = 2002
 
 

@@ -283,7 +283,7 @@ def retrain_combined(spark: SparkSession, tables_dir: str, epochs: int = 10,
     training then continues from their weights and Adam state, without
     augmentation.  By default only the train split of the main images is
     combined with the extra images, so validation and test stay held out;
-    ``include_holdout=True`` adds them, as the original notebook did.
+    ``include_holdout=True`` adds them too, which trains on the held-out images.
     """
     from patchframe.plans.evaluation import pseudo_labels
     data = training_set(spark, tables_dir, seed)
