@@ -78,3 +78,21 @@ def test_averaged_training_learns_a_separable_task(spark):
     assert last["val_accuracy"] > 0.95
     assert history[0]["loss"] > last["loss"]
     assert [h["epoch"] for h in history] == [1, 2, 3]
+
+
+def test_validation_in_the_next_pass_equals_a_separate_scoring(spark):
+    rng = np.random.default_rng(8)
+    rows = []
+    for i in range(300):
+        label = int(i % 4 == 0)
+        img = rng.integers(0, 256, (27, 27, 3)).astype(np.uint8)
+        rows.append((f"v{i:04d}.png", label, bytearray(img.tobytes())))
+    data = spark.createDataFrame(rows, "image_name string, label int, pixels binary")
+    train, val = data.where("image_name < 'v0200'"), data.where("image_name >= 'v0200'")
+    spec = nn.build_spec("baseline_nn", 1)
+    start = {"m": {"spec": spec, "params": nn.init_params(spec, 3)}}
+    _, one = TR.fit(spark, train, start, epochs=1, validation=val, shards=2)
+    _, two = TR.fit(spark, train, start, epochs=2, validation=val, shards=2)
+    assert one[0]["val_accuracy"] == two[0]["val_accuracy"]
+    assert abs(one[0]["val_loss"] - two[0]["val_loss"]) < 1e-5
+    assert two[1]["val_loss"] is not None
