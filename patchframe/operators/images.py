@@ -59,8 +59,19 @@ def _arrow(schema: T.StructType) -> pa.Schema:
 
 
 def decode_files(files: DataFrame) -> DataFrame:
-    """Decode every file row; ``error`` holds the reason when a file does not decode."""
-    return files.select("path", "content").mapInArrow(_decode_batches, DECODED)
+    """Decode every file row; ``error`` holds the reason when a file does not decode.
+
+    Decoding is CPU-bound Python, so a listing that scans as fewer tasks
+    than the cluster has cores (a small table in one row group) is first
+    spread round-robin over the cores.  A large listing already scans as
+    many tasks and is decoded where it is read, without a shuffle.
+    """
+    spark = files.sparkSession
+    listing = files.select("path", "content")
+    cores = spark.sparkContext.defaultParallelism
+    if listing.rdd.getNumPartitions() < cores:
+        listing = listing.repartition(cores)
+    return listing.mapInArrow(_decode_batches, DECODED)
 
 
 def ingest_patches(files: DataFrame) -> tuple[DataFrame, DataFrame]:
