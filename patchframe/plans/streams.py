@@ -19,6 +19,7 @@ from patchframe.operators import metrics as M
 from patchframe.operators import runs as RU
 from patchframe.plans.common import CURRENT_LABELS_SQL
 from patchframe.plans.common import labels as current_labels
+from patchframe.plans.common import write_parquet
 from patchframe.plans.evaluation import LIVE_EVALUATION_SQL
 from patchframe.plans.tuning import RUN_PROGRESS_SQL
 from patchframe.session import new_output_dir
@@ -61,8 +62,14 @@ def label_stream_tables(spark: SparkSession, tables_dir: str, state_dir: str | N
 
 def upsert_labels_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                          compact_every: int = COMPACT_EVERY) -> DataFrame:
-    """The label table kept current by a stream of label rows and corrections."""
-    return label_stream_tables(spark, tables_dir, state_dir, compact_every=compact_every)[0]
+    """The label table kept current by a stream of label rows and corrections.
+
+    Keys whose current row is invalid are written to a quarantine table with
+    their reason; the returned label table holds the valid keys.
+    """
+    current, quarantine = label_stream_tables(spark, tables_dir, state_dir, compact_every=compact_every)
+    write_parquet(spark, quarantine, "label_stream_quarantine")
+    return current
 
 
 def current_scores_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
