@@ -20,7 +20,9 @@ def _main(spark, tables_dir):
 
 
 def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.table_profile(_raw(spark, tables_dir))
+    """Rows, columns and column names of the label table as delivered (its own schema)."""
+    from patchframe.sources.tables import table_path
+    return P.table_profile(spark.read.parquet(table_path(tables_dir, "cell_labels")))
 
 
 def label_pair_count(spark: SparkSession, tables_dir: str) -> DataFrame:
