@@ -96,3 +96,14 @@ def test_validation_in_the_next_pass_equals_a_separate_scoring(spark):
     assert one[0]["val_accuracy"] == two[0]["val_accuracy"]
     assert abs(one[0]["val_loss"] - two[0]["val_loss"]) < 1e-5
     assert two[1]["val_loss"] is not None
+
+
+def test_trained_cnn_beats_the_majority_class_on_held_out_images(spark):
+    from conftest import tables_dir
+    from patchframe.plans import modeling, splits
+    folder = tables_dir("sf0.01")
+    val = splits.assign_splits(spark, folder).where("split = 'val'")
+    history = {r.task: r for r in modeling.train_cnn(spark, folder).where("epoch = 10").collect()}
+    for task in ("is_cancerous", "cell_type"):
+        counts = [r["count"] for r in val.groupBy(task).count().collect()]
+        assert history[task].val_accuracy > max(counts) / sum(counts)
