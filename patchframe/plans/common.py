@@ -112,7 +112,7 @@ WITH named AS (
 )
 SELECT image_key AS image_name, patient_id, cell_type,
        CASE WHEN dataset = 'main' THEN canonical END AS cell_type_name,
-       is_cancerous, dataset, received_at
+       is_cancerous, dataset, received_at AT TIME ZONE 'UTC' AS received_at
 FROM current_rows
 WHERE patient_id IS NOT NULL AND is_cancerous IN (0, 1)
   AND ((dataset = 'extra' AND cell_type IS NULL)

@@ -63,6 +63,7 @@ def model_store_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 INGEST_LABELS_SQL = CURRENT_LABELS_SQL
 
 INGEST_TRIAL_RECORDS_SQL = f"""
-SELECT search_name, trial_id, status, score, best_step, message, hp_values, executions, written_at
+SELECT search_name, trial_id, status, score, best_step, message, hp_values, executions,
+       written_at AT TIME ZONE 'UTC' AS written_at
 FROM ({CURRENT_TRIALS_SQL})
 """

@@ -141,6 +141,6 @@ RUN_PROGRESS_SQL = f"""
 SELECT run_id, count(DISTINCT epoch) AS epochs, max(epoch) AS last_epoch,
        max(val_accuracy) FILTER (WHERE val_accuracy IS NOT NULL AND NOT isnan(val_accuracy))
          AS best_val_accuracy,
-       arg_max(loss, epoch) AS last_loss, max(logged_at) AS last_logged_at
+       arg_max(loss, epoch) AS last_loss, max(logged_at) AT TIME ZONE 'UTC' AS last_logged_at
 FROM ({CURRENT_EPOCHS_SQL}) GROUP BY run_id
 """
