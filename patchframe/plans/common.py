@@ -159,9 +159,9 @@ classes AS (
   UNION SELECT DISTINCT run_id, task, predicted AS k FROM counts
 ), sums AS (
   SELECT c.run_id, c.task, c.k,
-         coalesce(sum(CASE WHEN n.actual = c.k AND n.predicted = c.k THEN n.images END), 0) AS tp,
-         coalesce(sum(CASE WHEN n.actual <> c.k AND n.predicted = c.k THEN n.images END), 0) AS fp,
-         coalesce(sum(CASE WHEN n.actual = c.k AND n.predicted <> c.k THEN n.images END), 0) AS fn
+         CAST(coalesce(sum(CASE WHEN n.actual = c.k AND n.predicted = c.k THEN n.images END), 0) AS BIGINT) AS tp,
+         CAST(coalesce(sum(CASE WHEN n.actual <> c.k AND n.predicted = c.k THEN n.images END), 0) AS BIGINT) AS fp,
+         CAST(coalesce(sum(CASE WHEN n.actual = c.k AND n.predicted <> c.k THEN n.images END), 0) AS BIGINT) AS fn
   FROM classes c JOIN counts n ON c.run_id = n.run_id
   GROUP BY c.run_id, c.task, c.k
 )

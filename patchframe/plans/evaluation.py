@@ -187,10 +187,10 @@ FROM grid g FULL JOIN counts c
 
 BINARY_COUNTS_SQL = f"""
 SELECT run_id,
-       coalesce(sum(CASE WHEN actual = 1 AND predicted = 1 THEN images END), 0) AS tp,
-       coalesce(sum(CASE WHEN actual = 0 AND predicted = 1 THEN images END), 0) AS fp,
-       coalesce(sum(CASE WHEN actual = 1 AND predicted <> 1 THEN images END), 0) AS fn,
-       coalesce(sum(CASE WHEN actual = 0 AND predicted <> 1 THEN images END), 0) AS tn
+       CAST(coalesce(sum(CASE WHEN actual = 1 AND predicted = 1 THEN images END), 0) AS BIGINT) AS tp,
+       CAST(coalesce(sum(CASE WHEN actual = 0 AND predicted = 1 THEN images END), 0) AS BIGINT) AS fp,
+       CAST(coalesce(sum(CASE WHEN actual = 1 AND predicted <> 1 THEN images END), 0) AS BIGINT) AS fn,
+       CAST(coalesce(sum(CASE WHEN actual = 0 AND predicted <> 1 THEN images END), 0) AS BIGINT) AS tn
 FROM ({CONFUSION_COUNTS_SQL}) WHERE task = 'is_cancerous' GROUP BY run_id
 """
 
@@ -218,10 +218,10 @@ MACRO_AUC_SQL = f"""
 WITH counts AS (SELECT * FROM ({CONFUSION_COUNTS_SQL}) WHERE task = 'cell_type'),
 per_k AS (
   SELECT run_id, k,
-         coalesce(sum(CASE WHEN actual = k AND predicted = k THEN images END), 0) AS tp,
-         coalesce(sum(CASE WHEN actual <> k AND predicted = k THEN images END), 0) AS fp,
-         coalesce(sum(CASE WHEN actual = k AND predicted <> k THEN images END), 0) AS fn,
-         coalesce(sum(CASE WHEN actual <> k AND predicted <> k THEN images END), 0) AS tn
+         CAST(coalesce(sum(CASE WHEN actual = k AND predicted = k THEN images END), 0) AS BIGINT) AS tp,
+         CAST(coalesce(sum(CASE WHEN actual <> k AND predicted = k THEN images END), 0) AS BIGINT) AS fp,
+         CAST(coalesce(sum(CASE WHEN actual = k AND predicted <> k THEN images END), 0) AS BIGINT) AS fn,
+         CAST(coalesce(sum(CASE WHEN actual <> k AND predicted <> k THEN images END), 0) AS BIGINT) AS tn
   FROM counts, (SELECT unnest(range(4)) AS k) GROUP BY run_id, k
 ), aucs AS (
   SELECT run_id,
@@ -263,8 +263,8 @@ CLASSIFICATION_REPORT_SQL = f"""
 WITH per AS ({PER_CLASS_SQL}),
 counts AS ({CONFUSION_COUNTS_SQL}),
 totals AS (
-  SELECT run_id, sum(images) AS n,
-         coalesce(sum(CASE WHEN actual = predicted THEN images END), 0) AS correct
+  SELECT run_id, CAST(sum(images) AS BIGINT) AS n,
+         CAST(coalesce(sum(CASE WHEN actual = predicted THEN images END), 0) AS BIGINT) AS correct
   FROM counts GROUP BY run_id
 ), summary AS (
   SELECT run_id, avg(precision) AS mp, avg(recall) AS mr, avg(f1) AS mf,
@@ -384,14 +384,14 @@ FROM ({PSEUDO_LABEL_SQL})
 
 LIVE_EVALUATION_SQL = f"""
 SELECT run_id, count(*) AS images,
-       sum(CASE WHEN prediction = truth THEN 1 ELSE 0 END) AS correct,
+       CAST(sum(CASE WHEN prediction = truth THEN 1 ELSE 0 END) AS BIGINT) AS correct,
        avg(CASE WHEN prediction = truth THEN 1.0 ELSE 0.0 END) AS accuracy
 FROM ({EVALUATION_PAIRS_SQL}) GROUP BY run_id
 """
 
 PER_PATIENT_ACCURACY_SQL = f"""
 SELECT p.run_id, p.task, l.patient_id, count(*) AS images,
-       sum(CASE WHEN p.prediction = p.truth THEN 1 ELSE 0 END) AS correct,
+       CAST(sum(CASE WHEN p.prediction = p.truth THEN 1 ELSE 0 END) AS BIGINT) AS correct,
        avg(CASE WHEN p.prediction = p.truth THEN 1.0 ELSE 0.0 END) AS accuracy
 FROM ({EVALUATION_PAIRS_SQL}) p JOIN ({CURRENT_LABELS_SQL}) l USING (image_name)
 GROUP BY p.run_id, p.task, l.patient_id
