@@ -130,3 +130,17 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str,
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
+
+
+def read_image_files(spark: SparkSession, folder: str, pattern: str = "*.png") -> DataFrame:
+    """Image files under a folder as a binary file listing with the ``patch_files`` columns.
+
+    Uses Spark's ``binaryFile`` source recursively, so the files of unpacked
+    archives (or any image folder) feed the same decoding job as the table.
+    Paths keep the source's URI form; the image name is the part after the
+    last '/', as for the table.
+    """
+    ship_package(spark)
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", "true").load(folder))
+    return files.select("path", "modificationTime", "length", "content").toDF(*PATCH_FILES.fieldNames())
