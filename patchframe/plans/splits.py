@@ -73,9 +73,18 @@ def split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def training_images(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Train-split images with labels and pixels (lazy)."""
-    train = assign_splits(spark, tables_dir, seed).where(F.col("split") == "train").select("image_name")
-    return labelled_images(spark, tables_dir).join(train, "image_name", "left_semi")
+    """Train-split images with labels and pixels.
+
+    The labelled images are decoded and written once; the split reads only
+    their narrow columns from that table, and the train rows are picked from
+    it by a semi-join, so no file is decoded twice.
+    """
+    images = write_parquet(spark, labelled_images(spark, tables_dir).select(
+        "image_name", "patient_id", "cell_type", "is_cancerous", "pixels"), "labelled_images")
+    narrow = images.select("image_name", "patient_id", "cell_type", "is_cancerous")
+    train = S.train_val_test_split(narrow, "patient_id", seed).where(F.col("split") == "train") \
+        .select("image_name")
+    return images.join(train, "image_name", "left_semi")
 
 
 def epoch_batches(spark: SparkSession, tables_dir: str, epochs: int = 10, batch_size: int = 32,
