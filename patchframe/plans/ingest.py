@@ -48,6 +48,24 @@ def ingest_trial_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_parquet(spark, current, "trials")
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined label keys, image files and trial documents, counted by source and reason.
+
+    One data-quality table over the three ingest steps; each count is a
+    hash aggregate of that step's quarantine.
+    """
+    _, labels_bad = L.clean_labels(table(spark, tables_dir, "cell_labels"))
+    _, files_bad = I.ingest_patches(table(spark, tables_dir, "patch_files"))
+    _, torn = TU.parse_trials(table(spark, tables_dir, "trial_records"))
+    parts = [("cell_labels", labels_bad), ("patch_files", files_bad), ("trial_records", torn)]
+    out = None
+    for source, bad in parts:
+        counted = bad.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(source).alias("source"), "reason", "rows")
+        out = counted if out is None else out.unionByName(counted)
+    return out
+
+
 def model_store_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save every model's tensors to a store and load them back unchanged."""
     from patchframe.session import new_output_dir

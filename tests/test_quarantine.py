@@ -37,3 +37,18 @@ def test_torn_trial_documents_are_quarantined(spark):
     assert sorted(r.trial_id for r in torn.collect()) == ["2", "3"]
     resume = {r.trial_id: r.reason for r in TU.resume_search(records, TU.current_trials(parsed)).collect()}
     assert resume == {"2": "unreadable", "3": "unreadable"}
+
+
+def test_quarantine_summary_counts_each_quarantine(spark):
+    from patchframe.operators import images as I
+    from patchframe.plans import ingest
+    folder = tables_dir("odd")
+    got = {(r.source, r.reason): r.rows for r in ingest.quarantine_summary(spark, folder).collect()}
+    _, labels_bad = L.clean_labels(read_table(spark, folder, "cell_labels"))
+    _, files_bad = I.ingest_patches(read_table(spark, folder, "patch_files"))
+    _, torn = TU.parse_trials(read_table(spark, folder, "trial_records"))
+    want = {}
+    for source, bad in (("cell_labels", labels_bad), ("patch_files", files_bad), ("trial_records", torn)):
+        for r in bad.collect():
+            want[(source, r.reason)] = want.get((source, r.reason), 0) + 1
+    assert got == want and want
