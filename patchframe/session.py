@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import os
-import shutil
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -70,23 +71,41 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 _SHIPPED: set[str] = set()
 
 
+def _package_zip() -> bytes:
+    """This package's Python sources as zip bytes, built in memory."""
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, dirs, files in os.walk(package_dir):
+            dirs[:] = sorted(d for d in dirs if d != "__pycache__")
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    return buf.getvalue()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the Python workers once per application.
 
     Jobs run NumPy kernels inside ``mapInArrow`` and ``applyInPandas``; their
     workers must import the package even when it is not installed on the
-    executors.  The package is zipped on the driver and added with
-    ``addPyFile``, which Spark serves to every executor, including ones that
-    join after a loss.
+    executors.  The package is zipped in memory, written under the shared
+    folder and added with ``addPyFile``, which every executor fetches,
+    including ones that join after a loss.
     """
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="patchframe-pkg-")
-    archive = shutil.make_archive(os.path.join(staging, "patchframe"), "zip",
-                                  root_dir=os.path.dirname(package_dir),
-                                  base_dir=os.path.basename(package_dir))
-    sc.addPyFile(archive)
+    target = f"{shared_dir(spark)}/patchframe-pkg/{uuid.uuid4().hex}/patchframe.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, False)
+    try:
+        out.write(bytearray(_package_zip()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(app)
