@@ -16,6 +16,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Broadcast a join side only when its size is measured, not estimated:
+    # the planner's estimate-based broadcast is off, and adaptive execution
+    # turns a join into a broadcast once a side's materialized stage is small.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     # Pixel rows carry 2,187 bytes and feature rows 2,187 floats; keep Arrow
     # batches small enough for Python workers, which do not spill.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
