@@ -3,7 +3,8 @@
 Every job trains on the labelled main images of the standard split
 (train rows), validates on the val rows after each epoch, and returns its
 learning history.  Trained tensors go to a model store under the shared
-folder, keyed by model name.
+folder, keyed by model name; its path is the history's ``model_store``
+column.
 """
 
 from __future__ import annotations
@@ -63,11 +64,12 @@ def _model_name(preset: str, task: str) -> str:
     return f"{PRESET_TITLES.get(preset, preset)} ({TASK_TITLES[task]})"
 
 
-def _history(spark, history: list[dict], names: dict, tasks: dict) -> DataFrame:
+def _history(spark, history: list[dict], names: dict, tasks: dict, store: str | None = None) -> DataFrame:
+    """Learning history rows; ``model_store`` names the store holding the trained models."""
     frame = TR.history_frame(spark, history)
     lookup = spark.createDataFrame([(k, names[k], tasks[k]) for k in names],
                                    "model string, model_name string, task string")
-    return frame.join(lookup, "model").select(*HISTORY_COLUMNS)
+    return frame.join(lookup, "model").select(*HISTORY_COLUMNS, F.lit(store).cast("string").alias("model_store"))
 
 
 def _save(spark: SparkSession, models: dict, names: dict) -> str:
@@ -97,8 +99,8 @@ def train_preset(spark: SparkSession, tables_dir: str, preset: str, augment: boo
     models, history = TR.fit(spark, _split_rows(data, "train"), candidates, epochs=epochs, seed=seed,
                              augment=augment, validation=_split_rows(data, "val"))
     trained = {tasks[k]: m for k, m in models.items()}
-    _save(spark, models, names)
-    return _history(spark, history, names, tasks), trained
+    store = _save(spark, models, names)
+    return _history(spark, history, names, tasks, store), trained
 
 
 def train_baseline_nn(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -300,9 +302,10 @@ def retrain_combined(spark: SparkSession, tables_dir: str, epochs: int = 10,
         candidates[key] = {**model, "label": task}
         names[key] = f"CNN tuned, combined data ({TASK_TITLES[task]})"
         tasks[key] = task
-    _, history = TR.fit(spark, combined, candidates, epochs=epochs, seed=seed + 1, augment=False,
-                        validation=_split_rows(data, "val"))
-    return _history(spark, history, names, tasks)
+    models, history = TR.fit(spark, combined, candidates, epochs=epochs, seed=seed + 1, augment=False,
+                             validation=_split_rows(data, "val"))
+    store = _save(spark, models, names)
+    return _history(spark, history, names, tasks, store)
 
 
 # ------------------------------------------------------------ fixed weights

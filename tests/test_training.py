@@ -107,3 +107,21 @@ def test_trained_cnn_beats_the_majority_class_on_held_out_images(spark):
     for task in ("is_cancerous", "cell_type"):
         counts = [r["count"] for r in val.groupBy(task).count().collect()]
         assert history[task].val_accuracy > max(counts) / sum(counts)
+
+
+def test_a_reloaded_model_predicts_the_same(spark):
+    from conftest import tables_dir
+    from pyspark.sql import functions as F
+    from patchframe.plans import modeling
+    from patchframe.sources import model_store
+    folder = tables_dir("sf0.001")
+    history, trained = modeling.train_preset(spark, folder, "baseline_nn", augment=False, epochs=1)
+    store = history.select("model_store").distinct().collect()
+    assert len(store) == 1 and store[0][0]
+    reloaded = modeling.load_dense_models(spark, model_store.load_models(spark, store[0][0]))
+    data = modeling.training_set(spark, folder).select("image_name", "pixels")
+    for task, model in trained.items():
+        name = modeling._model_name("baseline_nn", task)
+        mine = {r.image_name: r.probabilities for r in TR.score(spark, {"m": model}, data).collect()}
+        back = {r.image_name: r.probabilities for r in TR.score(spark, {"m": reloaded[name]}, data).collect()}
+        assert mine == back
