@@ -155,3 +155,24 @@ def test_approx_distinct_images_within_five_percent(spark, folder):
     got = {r.dataset: r.images for r in profiling.approx_distinct_images(spark, folder).collect()}
     assert set(got) == set(exact)
     assert all(abs(got[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
+
+
+def test_split_summary_counts_each_set(spark, folder, clean):
+    assigned = splits.assign_splits(spark, folder).collect()
+    want = {}
+    for r in assigned:
+        images, patients, cancerous = want.get(r.split, (0, set(), 0))
+        want[r.split] = (images + 1, patients | {r.patient_id}, cancerous + (clean[r.image_name].is_cancerous == 1))
+    got = {r.split: (r.images, r.patients, r.cancerous) for r in splits.split_summary(spark, folder).collect()}
+    assert got == {s: (n, len(p), c) for s, (n, p, c) in want.items()}
+
+
+def test_first_per_class_is_the_smallest_name(spark, folder, decoded, clean):
+    labelled = _main_with_image(decoded, clean)
+    want = {}
+    for name, r in labelled.items():
+        if r.cell_type not in want or name.encode() < want[r.cell_type].encode():
+            want[r.cell_type] = name
+    got = {r.cell_type: (r.image_name, r.cell_type_name) for r in splits.first_per_class(spark, folder).collect()}
+    names = ["fibroblast", "inflammatory", "epithelial", "others"]
+    assert got == {k: (v, names[k]) for k, v in want.items()}
