@@ -171,3 +171,18 @@ def test_score_images_matches_a_numpy_forward_pass(spark):
         want = int(p[0] > 0.5) if p.size == 1 else int(np.argmax(p))
         if abs(p.max() - 0.5) > 1e-5 or p.size > 1:
             assert row.prediction == want
+
+
+def test_a_name_in_two_folders_attaches_once(spark, pictures):
+    from patchframe.operators import labels as L
+    png = encode_png(pictures["rgb.png"])
+    other = encode_png(pictures["big.png"])
+    now = dt.datetime(2026, 1, 1)
+    files = spark.createDataFrame([("/a/same.png", now, len(png), bytearray(png)),
+                                   ("/b/same.png", now, len(other), bytearray(other))], PATCH_FILES)
+    pixels, _ = I.ingest_patches(files)
+    labels = spark.createDataFrame([("same.png", 1, "main", 2, 1), ("none.png", 2, "main", 0, 0)],
+                                   "image_name string, patient_id bigint, dataset string, cell_type int, is_cancerous int")
+    rows = {r.image_name: r for r in L.attach_images(labels, pixels).collect()}
+    assert len(rows) == 2 and rows["same.png"].has_image and not rows["none.png"].has_image
+    assert bytes(rows["same.png"].pixels) == expected_rgb(pictures["rgb.png"]).tobytes()
