@@ -13,6 +13,7 @@ from patchframe.sources.tables import read_table
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One input table of the folder, read with its declared schema."""
     return read_table(spark, tables_dir, name)
 
 
@@ -57,14 +58,17 @@ def labelled_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current score per (run, image) with prediction and confidence (lazy)."""
     return M.current_scores(table(spark, tables_dir, "score_log"))
 
 
 def pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current scores paired with the current labels' truth (lazy)."""
     return M.evaluation_pairs(scores(spark, tables_dir), labels(spark, tables_dir))
 
 
 def confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed (run, task, actual, predicted) cells with counts (lazy)."""
     return M.confusion_counts(pairs(spark, tables_dir))
 
 
@@ -79,6 +83,7 @@ def confusion_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest readable trial document per (search, trial), flattened (lazy)."""
     parsed, _ = TU.parse_trials(table(spark, tables_dir, "trial_records"))
     return TU.current_trials(parsed)
 

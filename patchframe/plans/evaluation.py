@@ -19,51 +19,62 @@ REPORT_COLUMNS = ["run_id", "model_name", "task", "precision", "recall", "f1", "
 
 
 def current_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current model output per run and image, with its predicted class and confidence."""
     return scores(spark, tables_dir)
 
 
 def threshold_predictions(spark: SparkSession, tables_dir: str, t: float = 0.5) -> DataFrame:
+    """Cancer probabilities as 0/1 predictions, 1 only strictly above the threshold."""
     s = scores(spark, tables_dir).where(F.col("task") == "is_cancerous")
     p = F.col("probabilities")[0]
     return s.select("run_id", "image_name", p.alias("probability"), M.threshold(p, t).alias("prediction"))
 
 
 def argmax_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cell type predictions: position of the largest probability, the first on ties."""
     s = scores(spark, tables_dir).where(F.col("task") == "cell_type")
     return s.select("run_id", "image_name", M.argmax("probabilities").alias("prediction"),
                     F.array_max("probabilities").alias("probability"))
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, images per actual and predicted class, zero cells included."""
     return M.confusion_matrix(confusion(spark, tables_dir)).select(
         "run_id", "actual", "predicted", "images")
 
 
 def binary_prf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, precision, recall and F1 of the cancerous class per cancer run."""
     return M.binary_prf(confusion(spark, tables_dir))
 
 
 def macro_prf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unweighted means of per-class precision, recall and F1 per cell type run."""
     return M.macro_prf(confusion(spark, tables_dir))
 
 
 def binary_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard-label AUC per cancer run: the mean of the true positive and true negative rates."""
     return M.binary_auc(confusion(spark, tables_dir))
 
 
 def macro_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean one-versus-rest hard-label AUC over the four cell types per run."""
     return M.macro_auc(confusion(spark, tables_dir))
 
 
 def ranking_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """True ROC AUC from probabilities per run (one-versus-rest mean for cell types)."""
     return M.ranking_auc(pairs(spark, tables_dir))
 
 
 def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support per run, with accuracy, macro and weighted rows."""
     return M.classification_report(confusion_table(spark, tables_dir))
 
 
 def evaluate_loss_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean clipped cross-entropy and accuracy of each run's scores against the labels."""
     return M.loss_accuracy(pairs(spark, tables_dir)).select("run_id", "task", "images", "loss", "accuracy")
 
 
@@ -85,6 +96,7 @@ def report_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def format_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report metrics as percentages rounded half-to-even to two decimals."""
     return R.format_percent(report(spark, tables_dir))
 
 
@@ -98,14 +110,17 @@ def model_metrics(spark: SparkSession, tables_dir: str, run_id: str | None = Non
 
 
 def best_model_per_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per task and metric, the run or runs with the highest value."""
     return R.best_model_per_metric(report(spark, tables_dir))
 
 
 def published_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published metrics, one row per study and model with one column per metric."""
     return R.published_results(table(spark, tables_dir, "published_scores"))
 
 
 def compare_with_published(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Own run metrics stacked with published ones, marked by origin."""
     return R.compare_with_published(report(spark, tables_dir),
                                     R.published_results(table(spark, tables_dir, "published_scores")))
 

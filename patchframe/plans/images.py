@@ -18,30 +18,37 @@ def attach_images(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def image_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decodable files per source width, height and channel count."""
     return I.image_dimensions(pixels(spark, tables_dir))
 
 
 def image_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """2,187 features per image, each pixel byte divided by 255."""
     return I.image_features(pixels(spark, tables_dir))
 
 
 def channel_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per image and channel, a 256-bin histogram over the channel's own range."""
     return I.channel_histogram(pixels(spark, tables_dir))
 
 
 def class_channel_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pooled pixel counts per cell type, channel and byte value."""
     return I.class_channel_histogram(labelled_images(spark, tables_dir))
 
 
 def approx_intensity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartiles of pixel values per cell type and channel."""
     return I.intensity_quartiles(labelled_images(spark, tables_dir))
 
 
 def duplicate_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of files with identical decoded pixels, and whether their labels disagree."""
     return I.duplicate_images(pixels(spark, tables_dir), labels(spark, tables_dir))
 
 
 def random_flip(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Each image flipped horizontally and vertically, each by a seeded fair coin."""
     return A.random_flip(pixels(spark, tables_dir), seed)
 
 
@@ -52,4 +59,5 @@ def random_affine(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED
 
 def augment_epochs(spark: SparkSession, tables_dir: str, epochs: int = 10,
                    seed: int = DEFAULT_SEED) -> DataFrame:
+    """A fresh augmented variant of every training image for every epoch, label kept."""
     return A.augment_epochs(training_images(spark, tables_dir), epochs, seed)

@@ -26,50 +26,62 @@ def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def label_pair_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct codes, names and (code, name) pairs of the raw labels; one-to-one or not."""
     return P.label_pair_count(_raw(spark, tables_dir))
 
 
 def codes_per_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct cell type codes seen under each cleaned cell type name."""
     return P.codes_per_name(_raw(spark, tables_dir))
 
 
 def label_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation matrix of the numeric label columns of the main labels."""
     return P.label_correlation(_main(spark, tables_dir))
 
 
 def labels_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cell types that occur within each cancer class of the main labels."""
     return P.labels_by_class(_main(spark, tables_dir))
 
 
 def distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Images, classes, cell types, cancerous cell types and patients per dataset."""
     return P.distinct_counts(labels(spark, tables_dir))
 
 
 def class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Images per value of each label column of the main labels."""
     return P.class_distribution(_main(spark, tables_dir))
 
 
 def class_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Images per observed (cell type, cancer flag) pair of the main labels."""
     return P.class_crosstab(_main(spark, tables_dir))
 
 
 def labels_per_patient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per patient, images, distinct cell types and cancerous images in the main labels."""
     return P.labels_per_patient(_main(spark, tables_dir))
 
 
 def mixed_label_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many and which patients have images of more than one cell type."""
     return P.mixed_label_patients(_main(spark, tables_dir))
 
 
 def duplicate_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw label rows that repeat an image key, and how many are exact copies."""
     return P.duplicate_count(_raw(spark, tables_dir))
 
 
 def map_label_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical name and raw row count of each cell type code seen."""
     return P.map_label_names(_raw(spark, tables_dir))
 
 
 def approx_distinct_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct image keys per dataset."""
     return P.approx_distinct_images(_raw(spark, tables_dir))
 
 
@@ -81,15 +93,18 @@ def preview(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
 
 def with_image_path(spark: SparkSession, tables_dir: str,
                     folder: str = "/data/patch_images") -> DataFrame:
+    """Each label's image file path, folder plus file name."""
     return labels(spark, tables_dir).select(
         "image_name", join_path(folder, "image_name").alias("image_path"))
 
 
 def image_basename(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File name of each image file path."""
     return table(spark, tables_dir, "patch_files").select("path", basename("path").alias("image_name"))
 
 
 def unmatched_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Image files whose name is the key of no label row."""
     return L.unmatched_files(table(spark, tables_dir, "patch_files"), _raw(spark, tables_dir))
 
 

@@ -31,6 +31,7 @@ def assign_splits(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED
 
 def stratified_split(spark: SparkSession, tables_dir: str, fraction=0.2,
                      stratum: str = "patient_id", seed: int = DEFAULT_SEED) -> DataFrame:
+    """Hold out an exact fraction of labelled images, in proportion from each stratum."""
     rows = _split_input(spark, tables_dir)
     out = S.stratified_split(rows, fraction, stratum, seed, "test")
     return out.select("image_name", F.col(stratum).cast("string").alias("stratum"), "split")
@@ -43,6 +44,7 @@ def train_val_test_split(spark: SparkSession, tables_dir: str, seed: int = DEFAU
 
 
 def patient_split(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Whole patients assigned to train, validation or test by a seeded per-patient draw."""
     return S.group_split(_split_input(spark, tables_dir), "patient_id", seed).select(*SPLIT_COLUMNS)
 
 
@@ -69,6 +71,7 @@ def split_leakage(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED
 
 
 def split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Images, distinct patients and cancerous images per set of the standard split."""
     return S.split_summary(assign_splits(spark, tables_dir))
 
 
@@ -89,6 +92,7 @@ def training_images(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SE
 
 def epoch_batches(spark: SparkSession, tables_dir: str, epochs: int = 10, batch_size: int = 32,
                   seed: int = DEFAULT_SEED) -> DataFrame:
+    """Batch number of every training image in every epoch's seeded order."""
     train = assign_splits(spark, tables_dir, seed).where(F.col("split") == "train")
     return S.epoch_batches(train, epochs, batch_size, seed)
 
@@ -116,8 +120,10 @@ def one_hot_labels(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEE
 
 
 def sample_per_class(spark: SparkSession, tables_dir: str, k: int = 9, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A seeded sample of up to k images per cell type, with class names."""
     return S.sample_per_class(labelled_names(spark, tables_dir), k, seed)
 
 
 def first_per_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first image of each cell type by name."""
     return S.first_per_class(labelled_names(spark, tables_dir))

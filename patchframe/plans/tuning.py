@@ -13,14 +13,17 @@ from patchframe.plans.common import table, trials
 
 
 def trial_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trial's score recomputed from its observations, compared with the stored score."""
     return TU.trial_scores(trials(spark, tables_dir))
 
 
 def best_trials(spark: SparkSession, tables_dir: str, n: int = 1) -> DataFrame:
+    """Top n completed trials of each search by score, ties by trial id."""
     return TU.best_trials(trials(spark, tables_dir), n)
 
 
 def resume_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trials of each search that must run again because they never completed."""
     return TU.resume_search(table(spark, tables_dir, "trial_records"), trials(spark, tables_dir))
 
 
@@ -35,10 +38,12 @@ def search_candidates(spark: SparkSession, tables_dir: str, search_name: str | N
 
 
 def learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and epoch, the current training and validation metrics."""
     return RU.learning_curve(table(spark, tables_dir, "epoch_log"), table(spark, tables_dir, "model_runs"))
 
 
 def stalled_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed or running runs with the epoch each must resume from."""
     return RU.stalled_runs(table(spark, tables_dir, "model_runs"), table(spark, tables_dir, "epoch_log"))
 
 
