@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from patchframe.llm.flat import SpanCache, hash_spans, map_texts, offsets_of, packed, ranges
+from patchframe.llm.flat import SpanCache, hash_spans, map_texts, offsets_of, packed, ranges, text_chunks
 from patchframe.session import ship_package
 
 #: Slots for remembered pre-tokens, and ids kept for them; both bound an encoder's memory.
@@ -109,7 +109,7 @@ class ByteBpe:
 
     def _forget(self) -> None:
         self.cache.clear()
-        self.pool, self.used = np.zeros(1 << 20, np.int32), 0
+        self.pool, self.used = np.zeros(1 << 16, np.int32), 0
 
     def merge(self, symbols: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Run merge rounds over the symbols of many words laid end to end.
@@ -252,11 +252,10 @@ def decode_ids(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     def run(batches):
         decoder = load_bpe(path)
         for batch in batches:
-            parts = [np.frombuffer(v or b"", "<u4") for v in batch.column("ids").to_pylist()]
-            ids = np.concatenate([np.zeros(0, np.uint32), *parts]).astype(np.int64)
-            data, offsets = decoder.decode(ids, offsets_of(np.array([len(p) for p in parts], np.int64)))
-            columns = [batch.column(name) for name in names[:-1]]
-            yield pa.RecordBatch.from_arrays([*columns, packed(pa.string(), data, offsets)], names=names)
+            for first, end, data, offsets in text_chunks(batch.column("ids")):
+                text, at = decoder.decode(data.view("<u4"), offsets // 4)
+                columns = [batch.column(name).slice(first, end - first) for name in names[:-1]]
+                yield pa.RecordBatch.from_arrays([*columns, packed(pa.string(), text, at)], names=names)
 
     return encoded.mapInArrow(run, schema)
 

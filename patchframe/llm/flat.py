@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from patchframe.session import ship_package
 
 #: Bytes of text handled at once; bounds the memory of a task whatever the batch size.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 
 #: The six ASCII white-space bytes that separate words.
 SPACE = np.zeros(256, dtype=bool)
@@ -35,12 +35,13 @@ _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield ``(first row, end row, bytes, offsets)`` for runs of texts of about ``limit`` bytes.
 
-    A null counts as an empty text.  A longer text forms a run of its own.
+    A null counts as an empty text.  A longer text forms a run of its own.  Binary
+    columns are read the same way.
     """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     if column.null_count:
-        column = pc.fill_null(column, "")
+        column = pc.fill_null(column, b"" if pa.types.is_binary(column.type) else "")
     rows = len(column)
     if not rows:
         return
@@ -82,7 +83,7 @@ def _symbol_values(symbols: int) -> np.ndarray:
 def hash_spans(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of each span ``symbols[start:end]``; equal spans hash alike in any array."""
     values = _symbol_values(256 if symbols.dtype == np.uint8 else 0x110000)
-    size = 1 << max(22, int(len(symbols)).bit_length())
+    size = 1 << max(20, int(len(symbols)).bit_length())
     power, inverse = _powers(size)
     sums = np.zeros(len(symbols) + 1, dtype=np.uint64)
     np.cumsum(values[symbols] * power[: len(symbols)], out=sums[1:])
