@@ -143,21 +143,24 @@ def _fit(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.nd
     return found
 
 
-def learn_toxicity(labelled: DataFrame, texts_per_class: int = TEXTS_PER_CLASS) -> ToxicityModel | None:
-    """Train dictionaries and thresholds from rows with ``doc_id``, ``text`` and ``toxic`` (0 or 1).
-
-    Takes all texts of a class with up to ``texts_per_class`` of them, and a fixed hash
-    sample of about that many otherwise; the sample is all that reaches the driver.
-    Rows with a null text or label are ignored.  Without texts of both classes there is
-    nothing to learn, and the result is None.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, texts_per_class: int = TEXTS_PER_CLASS) -> ToxicityModel | None:
+    """Train dictionaries and thresholds from labelled documents.
+
+    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).
+    Takes all texts of a class with up to ``texts_per_class`` labels, and a fixed hash
+    sample of about that many otherwise.  The sample is drawn from the labels and then
+    looked up, so no other text moves, and it is all that reaches the driver.  Null texts
+    and labels are ignored.  Without texts of both classes there is nothing to learn, and
+    the result is None.
     """
-    rows = labelled.where("text IS NOT NULL AND toxic IN (0, 1)")
-    totals = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    labels = labels.where("toxic IN (0, 1)")
+    totals = {r["toxic"]: r["n"] for r in labels.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(totals) < 2:
         return None
     draw = F.pmod(F.xxhash64(F.lit("toxicity"), "doc_id"), F.lit(1 << 20)) / (1 << 20)
     chosen = F.when(F.col("toxic") == 1, draw * totals[1]).otherwise(draw * totals[0]) < texts_per_class
-    sample = rows.where(chosen).select(F.col("toxic").cast("int").alias("toxic"), "text").toArrow()
+    drawn = labels.where(chosen).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    sample = docs.where("text IS NOT NULL").join(F.broadcast(drawn), "doc_id").select("toxic", "text").toArrow()
     labels = sample["toxic"].to_numpy()
     toxic, ordinary = (sample["text"].filter(pa.array(labels == k)) for k in (1, 0))
     if not len(toxic) or not len(ordinary):
@@ -197,6 +200,6 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
     own = held_out(F.col("doc_id"))
-    model = learn_toxicity(docs.join(labels.where(~own), "doc_id"))
+    model = learn_toxicity(docs, labels.where(~own))
     return score_toxicity(docs, model, ["doc_id"]).select(
         "doc_id", own.alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))
