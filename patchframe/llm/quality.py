@@ -57,7 +57,7 @@ def text_counts(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     begins = np.unique(np.r_[offsets[:-1][np.diff(offsets) > 0], breaks + 1])
     begins = begins[begins < len(data)]
     closes = np.r_[begins[1:], len(data)]
-    closes = closes - ((closes > begins) & (data[closes - 1] == 0x0A))
+    closes = closes - (data[closes - 1] == 0x0A) if len(begins) else begins
     worded = np.searchsorted(starts, closes) > np.searchsorted(starts, begins)
     begins, closes = begins[worded], closes[worded]
     text = np.searchsorted(offsets, begins, side="right") - 1
