@@ -53,9 +53,10 @@ def fingerprint_texts(texts: DataFrame, lexicon: DataFrame, keep: list[str], tex
     own = F.xxhash64(F.lit(_OWN))
     text = F.coalesce(text_column, F.lit(""))
     columns = {name: f"kept {i}" for i, name in enumerate(keep)}
-    rows = texts.select(*(F.col(k).alias(v) for k, v in columns.items()), text.alias("text")).select(
-        *columns.values(), F.monotonically_increasing_id().alias("row"), F.xxhash64("text").alias("text hash"),
-        F.explode(_terms(F.col("text"))).alias("word"))
+    rows = texts.select(*(F.col(k).alias(v) for k, v in columns.items()), text.alias("text"),
+                        F.monotonically_increasing_id().alias("row"))
+    rows = rows.select(*columns.values(), "row", F.xxhash64("text").alias("text hash"),
+                       F.explode(_terms(F.col("text"))).alias("word"))
     known = lexicon.unionByName(texts.sparkSession.range(1).select(own.alias("term")))
     found = rows.withColumn("term", F.xxhash64("word")).join(F.broadcast(known), "term")
     is_term = F.col("term") != own

@@ -160,7 +160,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, texts_per_class: int = TE
     draw = F.pmod(F.xxhash64(F.lit("toxicity"), "doc_id"), F.lit(1 << 20)) / (1 << 20)
     chosen = F.when(F.col("toxic") == 1, draw * totals[1]).otherwise(draw * totals[0]) < texts_per_class
     drawn = labels.where(chosen).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    sample = docs.where("text IS NOT NULL").join(F.broadcast(drawn), "doc_id").select("toxic", "text").toArrow()
+    sample = docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("toxic", "text").toArrow()
     labels = sample["toxic"].to_numpy()
     toxic, ordinary = (sample["text"].filter(pa.array(labels == k)) for k in (1, 0))
     if not len(toxic) or not len(ordinary):
