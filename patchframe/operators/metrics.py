@@ -299,12 +299,12 @@ def ranking_auc(pairs: DataFrame, buckets: int = AUC_BUCKETS) -> DataFrame:
     inner = Window.partitionBy(*groups, "b").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     contrib = per_value.join(below_bucket, [*groups, "b"]).select(
         *groups, "pos", "neg",
-        (F.col("pos") * (F.col("neg_before") + F.coalesce(F.sum("neg").over(inner), F.lit(0)))
-         + F.col("pos") * F.col("neg") * 0.5).alias("wins"))
+        (F.col("pos").cast("double") * (F.col("neg_before") + F.coalesce(F.sum("neg").over(inner), F.lit(0)))
+         + F.col("pos").cast("double") * F.col("neg") * 0.5).alias("wins"))
     per_class = contrib.groupBy(*groups).agg(
         F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.sum("wins").alias("W"))
     auc_k = per_class.select(*groups, F.when((F.col("P") > 0) & (F.col("N") > 0),
-                                             F.col("W") / (F.col("P") * F.col("N"))).alias("a"))
+                                             F.col("W") / (F.col("P").cast("double") * F.col("N"))).alias("a"))
     need = F.when(F.first("task") == "cell_type", 4).otherwise(1)
     return auc_k.groupBy("run_id").agg(
         F.first("task").alias("task"),

@@ -71,8 +71,8 @@ def split_quotas(strata: DataFrame, fraction, stratum: str = "stratum") -> DataF
         f"n_all - (n_all * {num} + {den - 1}) div {den} AS kept_all",
     ).selectExpr(
         stratum, "n", "kept_all",
-        "(n * kept_all) div n_all AS base",
-        "(n * kept_all) % n_all AS remainder",
+        "(CAST(n AS DECIMAL(38, 0)) * kept_all) div n_all AS base",
+        "(CAST(n AS DECIMAL(38, 0)) * kept_all) % n_all AS remainder",
     )
     leftover = base.withColumn("leftover", F.col("kept_all") - F.sum("base").over(all_rows))
     order = Window.partitionBy().orderBy(F.col("remainder").desc(), F.col(stratum).asc())
