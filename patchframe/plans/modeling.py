@@ -9,6 +9,9 @@ column.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cache, reduce
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,9 +92,7 @@ def train_preset(spark: SparkSession, tables_dir: str, preset: str, augment: boo
     data = data if data is not None else training_set(spark, tables_dir, seed)
     names, tasks, candidates = {}, {}, {}
     for task, classes in TASKS.items():
-        opts = (hp or {}).get(task, {})
-        spec = nn.build_spec(preset, classes, filters=opts.get("filters"),
-                             learning_rate=opts.get("learning_rate", 1e-3), kernel=opts.get("kernel", 3))
+        spec = nn.build_spec(preset, classes, **(hp or {}).get(task, {}))
         key = f"{preset}:{task}"
         candidates[key] = {"spec": spec, "params": nn.init_params(spec, seed), "label": task}
         names[key] = _model_name(preset, task)
@@ -118,20 +119,30 @@ def train_cnn(spark: SparkSession, tables_dir: str) -> DataFrame:
     return train_preset(spark, tables_dir, "cnn", augment=True)[0]
 
 
-def _hp_options(values: dict) -> dict:
-    """Model options from a trial's hyperparameter values (either search space)."""
-    filters = values.get("filters", values.get("filters_1"))
-    return {"filters": int(filters) if filters is not None else None,
-            "learning_rate": float(values.get("learning_rate", 1e-3)),
-            "kernel": int(values.get("kernel_size", 3))}
+#: Option of :func:`nn.build_spec` that each hyperparameter of a search sets.
+HP_OPTIONS = {"filters": "filters", "filters_1": "filters", "filters_2": "filters_2", "kernel_size": "kernel",
+              "units": "units", "dropout": "dropout", "learning_rate": "learning_rate"}
+
+
+def model_options(values: dict) -> dict:
+    """Model options from a trial's hyperparameter values; an unknown name fails.
+
+    Searches that name no filters call those of the first convolution ``units``.
+    """
+    options = HP_OPTIONS if {"filters", "filters_1"} & set(values) else HP_OPTIONS | {"units": "filters"}
+    unknown = sorted(set(values) - set(options))
+    if unknown:
+        raise ValueError(f"hyperparameters that no model option stands for: {unknown}")
+    return {options[name]: value if name in ("dropout", "learning_rate") else int(value)
+            for name, value in values.items() if value is not None}
 
 
 def _search_task(spark: SparkSession, tables_dir: str, search_name: str) -> str:
     runs = table(spark, tables_dir, "model_runs")
-    found = runs.where(F.col("search_name") == search_name).select("task").limit(1).collect()
-    if found and found[0]["task"] in TASKS:
-        return found[0]["task"]
-    return "cell_type" if search_name.startswith("cell_type") else "is_cancerous"
+    found = runs.where((F.col("search_name") == search_name) & F.col("task").isin(*TASKS)).agg(F.min("task")).first()[0]
+    if found is None:
+        raise ValueError(f"no run tells which task the search {search_name!r} is for")
+    return found
 
 
 SEARCH_OUT = T.StructType([
@@ -187,6 +198,8 @@ def plan_search(spark: SparkSession, tables_dir: str, search_name: str, trials_c
         if key not in taken:
             taken.add(key)
             fresh.append(dict(row["hp_values"]))
+    if len(fresh) < len(need) - len(new_ids):
+        raise ValueError(f"search {search_name!r} has no configuration left for its unreadable trials")
     todo = [(r["trial_id"], dict(r["hp_values"])) for r in unfinished if r["hp_values"]]
     todo += list(zip(need, fresh))
     return completed, todo
@@ -210,17 +223,20 @@ def random_search(spark: SparkSession, tables_dir: str, search_name: str | None
     else:
         names = [r[0] for r in table(spark, tables_dir, "trial_records").select("search_name")
                  .distinct().orderBy("search_name").collect()] or ["search"]
-    out = None
+    out, data = None, cache(lambda: training_set(spark, tables_dir, seed))
     for name in names:
-        one = run_search(spark, tables_dir, name, trials_count, executions, epochs, seed)
+        one = run_search(spark, tables_dir, name, trials_count, executions, epochs, seed, data)
         out = one if out is None else out.unionByName(one)
     return out
 
 
 def run_search(spark: SparkSession, tables_dir: str, search_name: str, trials_count: int = 5,
-               executions: int = 3, epochs: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
+               executions: int = 3, epochs: int = 10, seed: int = DEFAULT_SEED,
+               training_data: Callable[[], DataFrame] | None = None) -> DataFrame:
     """Run or resume one search (see :func:`random_search`).
 
+    ``training_data`` gives the training set, and is called only if a trial has to run.
+
     The trials it trains are also written as trial documents, in the layout
     of the trial records, under the shared folder; appended to the trial
     record table they let a later resume skip them.
@@ -232,12 +248,10 @@ def run_search(spark: SparkSession, tables_dir: str, search_name: str, trials_co
     if not todo:
         return recorded
     task = _search_task(spark, tables_dir, search_name)
-    data = training_set(spark, tables_dir, seed)
+    data = training_data() if training_data else training_set(spark, tables_dir, seed)
     candidates = {}
     for index, (trial_id, values) in enumerate(todo):
-        opts = _hp_options(values)
-        spec = nn.build_spec("cnn_tuned", TASKS[task], filters=opts["filters"],
-                             learning_rate=opts["learning_rate"], kernel=opts["kernel"])
+        spec = nn.build_spec("cnn_tuned", TASKS[task], **model_options(values))
         for e in range(executions):
             candidates[f"{trial_id}:{e}"] = {
                 "spec": spec, "params": nn.init_params(spec, seed + 1000 * e + index)}
@@ -268,7 +282,7 @@ def best_configurations(spark: SparkSession, tables_dir: str) -> dict:
         task = _search_task(spark, tables_dir, row["search_name"])
         if task not in chosen or row["score"] > chosen[task][0]:
             chosen[task] = (row["score"], dict(row["hp_values"] or {}))
-    return {task: _hp_options(values) for task, (_, values) in chosen.items()}
+    return {task: model_options(values) for task, (_, values) in chosen.items()}
 
 
 def refit_best(spark: SparkSession, tables_dir: str, epochs: int = 10) -> DataFrame:
@@ -313,6 +327,19 @@ def retrain_combined(spark: SparkSession, tables_dir: str, epochs: int = 10,
 MAX_BROADCAST_WEIGHTS = 50_000_000
 
 
+def model_groups(tensors: DataFrame, most: int = MAX_BROADCAST_WEIGHTS) -> list[list[str]]:
+    """Names of the stored models, in groups of at most ``most`` weights (or of one model)."""
+    sizes = tensors.groupBy("model_name").agg(F.sum(F.size("values")).alias("n")).orderBy("model_name").collect()
+    groups, room = [[]], most
+    for name, n in sizes:
+        if n > room and groups[-1]:
+            groups.append([])
+            room = most
+        groups[-1].append(name)
+        room -= n
+    return groups
+
+
 def load_dense_models(spark: SparkSession, tensors: DataFrame) -> dict:
     """Dense models from stored tensors (``dense_0``, ``dense_1``, ``head``), size-checked.
 
@@ -338,9 +365,15 @@ def load_dense_models(spark: SparkSession, tensors: DataFrame) -> dict:
 
 
 def score_images(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Class probabilities of every decoded image under every stored dense model."""
-    models = load_dense_models(spark, table(spark, tables_dir, "model_tensors"))
-    scored = TR.score(spark, models, pixels(spark, tables_dir).select("image_name", "pixels"))
+    """Class probabilities of every decoded image under every stored dense model.
+
+    Models are broadcast in groups of bounded size, each with its own pass over the images.
+    """
+    tensors = table(spark, tables_dir, "model_tensors")
+    images = pixels(spark, tables_dir).select("image_name", "pixels")
+    scored = reduce(DataFrame.unionByName, [
+        TR.score(spark, load_dense_models(spark, tensors.where(F.col("model_name").isin(group))), images)
+        for group in model_groups(tensors)])
     return scored.select(F.col("model").alias("model_name"), "image_name", "probabilities",
                          M.predict("probabilities").alias("prediction"))
 

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from conftest import tables_dir
+from pyspark.sql import functions as F
 
 from patchframe.functions import nn
 from patchframe.operators import train as TR
+from patchframe.plans import modeling
 
 # Parameter counts of the presets, binary and four-class heads.
 PARAMETER_COUNTS = {
@@ -99,8 +102,7 @@ def test_validation_in_the_next_pass_equals_a_separate_scoring(spark):
 
 
 def test_trained_cnn_beats_the_majority_class_on_held_out_images(spark):
-    from conftest import tables_dir
-    from patchframe.plans import modeling, splits
+    from patchframe.plans import splits
     folder = tables_dir("sf0.01")
     val = splits.assign_splits(spark, folder).where("split = 'val'")
     history = {r.task: r for r in modeling.train_cnn(spark, folder).where("epoch = 10").collect()}
@@ -110,9 +112,6 @@ def test_trained_cnn_beats_the_majority_class_on_held_out_images(spark):
 
 
 def test_a_reloaded_model_predicts_the_same(spark):
-    from conftest import tables_dir
-    from pyspark.sql import functions as F
-    from patchframe.plans import modeling
     from patchframe.sources import model_store
     folder = tables_dir("sf0.001")
     history, trained = modeling.train_preset(spark, folder, "baseline_nn", augment=False, epochs=1)
@@ -125,3 +124,67 @@ def test_a_reloaded_model_predicts_the_same(spark):
         mine = {r.image_name: r.probabilities for r in TR.score(spark, {"m": model}, data).collect()}
         back = {r.image_name: r.probabilities for r in TR.score(spark, {"m": reloaded[name]}, data).collect()}
         assert mine == back
+
+
+def _noise_images(spark, count):
+    rng = np.random.default_rng(5)
+    rows = [(f"n{i:05d}.png", i % 2, bytearray(rng.integers(0, 256, 2187).astype(np.uint8).tobytes()))
+            for i in range(count)]
+    return spark.createDataFrame(rows, "image_name string, label int, pixels binary")
+
+
+def test_training_with_validation_spans_several_batches_per_shard(spark):
+    data = _noise_images(spark, 700)
+    held = F.substring("image_name", 6, 1).isin("0", "5")
+    spec = nn.build_spec("baseline_nn", 1)
+    start = {"m": {"spec": spec, "params": nn.init_params(spec, 3)}}
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    results = []
+    try:
+        for size in ("100", "10000"):
+            spark.conf.set(setting, size)
+            results.append(TR.fit(spark, data.where(~held), start, epochs=2, validation=data.where(held), shards=1)[1])
+    finally:
+        spark.conf.set(setting, before)
+    for several, one in zip(*results):
+        assert abs(several["val_loss"] - one["val_loss"]) < 1e-3 and several["val_accuracy"] is not None
+
+
+def test_models_are_built_as_their_trial_was_configured(spark):
+    wide = {"filters_1": 48.0, "filters_2": 96.0, "kernel_size": 5.0, "units": 80.0, "dropout": 0.4,
+            "learning_rate": 0.002}
+    spec = nn.build_spec("cnn_tuned", 4, **modeling.model_options(wide))
+    shapes = nn.tensor_shapes(spec)
+    assert shapes["conv2d_0/kernel"] == (5, 5, 3, 48) and shapes["conv2d_1/kernel"] == (3, 3, 48, 96)
+    assert shapes["dense_0/kernel"][1] == 80 and shapes["head/kernel"] == (80, 4)
+    assert [x["rate"] for x in spec["layers"] if x["kind"] == "dropout"] == [0.4] and spec["learning_rate"] == 0.002
+    small = nn.tensor_shapes(nn.build_spec("cnn_tuned", 1, **modeling.model_options({"units": 32.0})))
+    assert small["conv2d_0/kernel"][3] == 32 and small["dense_0/kernel"][1] == 64
+    with pytest.raises(ValueError, match="momentum"):
+        modeling.model_options({"momentum": 0.9})
+
+
+def test_stored_models_are_scored_in_groups(spark):
+    rows = [(name, "head/kernel", [n], [0.0] * n) for name, n in (("a", 4), ("b", 5), ("c", 6), ("d", 20), ("e", 1))]
+    tensors = spark.createDataFrame(rows, "model_name string, tensor string, shape array<int>, values array<float>")
+    assert modeling.model_groups(tensors, 10) == [["a", "b"], ["c"], ["d"], ["e"]]
+    assert modeling.model_groups(tensors.limit(0), 10) == [[]]
+
+
+def test_search_refit_and_retrain_jobs(spark):
+    folder = tables_dir("sf0.001")
+    found = modeling.random_search(spark, folder, executions=1, epochs=1).collect()
+    assert len({(r.search_name, r.trial_id) for r in found}) == len(found) >= 5
+    assert all(0 <= r.score <= 1 for r in found if r.source == "trained")
+    for job in (modeling.refit_best, modeling.retrain_combined):
+        history = job(spark, folder, epochs=1).collect()
+        assert {(r.task, r.epoch) for r in history} == {("is_cancerous", 1), ("cell_type", 1)}
+        assert all(r.loss > 0 and 0 <= r.val_accuracy <= 1 for r in history)
+
+
+def test_deep_mlp_learns(spark):
+    history = modeling.train_deep_mlp(spark, tables_dir("sf0.01")).collect()
+    for task in modeling.TASKS:
+        losses = {r.epoch: r.val_loss for r in history if r.task == task}
+        assert len(losses) == 10 and losses[10] < losses[1]

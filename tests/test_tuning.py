@@ -65,3 +65,23 @@ def test_written_trial_documents_parse_back_as_completed(spark):
     assert scored.matches is True and abs(scored.score - (0.54 + 0.001)) < 1e-12
     space = TU.declared_space(current.withColumn("search_name", F.lit("made_up_search")), "made_up_search")
     assert [e["name"] for e in space] == ["filters", "learning_rate"]
+
+
+def test_only_one_whole_json_object_is_a_trial_document(spark):
+    # Made-up bodies, most of them deliberately damaged.
+    whole = ['{"a": 1}', '\n {"a": [1, {"b": "]"}]}\n', '{"a": 1, "a": 2}', "{}"]
+    damaged = ['{"a": 1} xyz', '{"a": 1}{"b": 2}', '{"a": 1}, {"b": 2}', '{"a": 1}]', '{"a": 1}, 5]', '{"a": [1, 2',
+               "[1]", "[{}]", "7", "null", "", " ", "{'a': 1}", '{"a": 1},', None]
+    rows = [("made_up_search", str(i), body) for i, body in enumerate(whole + damaged)]
+    records = spark.createDataFrame(rows, "search_name string, trial_id string, body string").selectExpr(
+        "*", "timestamp'2024-01-01' AS written_at")
+    parsed, torn = TU.parse_trials(records)
+    assert {r.body for r in parsed.collect()} == set(whole)
+    assert {r.body for r in torn.collect()} == set(damaged)
+
+
+def test_draws_from_a_very_large_grid_are_distinct(spark):
+    space = [{"class_name": "Int", "name": f"p{i}", "min_value": 1, "max_value": 30} for i in range(5)]
+    rows = TU.search_candidates(spark, space, k=20_000).collect()
+    assert len({_key(r.hp_values) for r in rows}) == 20_000
+    assert all(1 <= v <= 30 for r in rows for v in r.hp_values.values())
