@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from patchframe.functions.draws import DEFAULT_SEED, bucket_of, draw_key
 from patchframe.functions.keys import cell_type_name
+from patchframe.session import ensure_checkpoint_dir
 
 RANK_BUCKETS = 256
 
@@ -114,7 +115,8 @@ def train_val_test_split(rows: DataFrame, stratum: str = "patient_id", seed: int
                          test_fraction=0.2, val_fraction=0.25, key: str = "image_name") -> DataFrame:
     """20% test, then 25% of the rest for validation, each stratified by ``stratum``."""
     first = stratified_split(rows, test_fraction, stratum, seed, "test", key, "rest", "test")
-    first = first.persist()
+    ensure_checkpoint_dir(rows.sparkSession)
+    first = first.checkpoint()
     rest = first.where(F.col("split") == "rest").drop("split")
     second = stratified_split(rest, val_fraction, stratum, seed, "val", key, "train", "val")
     return second.unionByName(first.where(F.col("split") == "test"))

@@ -79,7 +79,7 @@ def confusion_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     so the scan, dedupe and label join of the scored rows run a single time
     however many metric branches follow.
     """
-    return write_parquet(spark, confusion(spark, tables_dir).coalesce(1), "confusion")
+    return write_parquet(spark, confusion(spark, tables_dir), "confusion")
 
 
 def trials(spark: SparkSession, tables_dir: str) -> DataFrame:

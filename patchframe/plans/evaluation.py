@@ -126,11 +126,14 @@ def compare_with_published(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pseudo_labels(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
-    """Pseudo-labels of the extra images (lazy)."""
-    runs = table(spark, tables_dir, "model_runs")
-    run = ST.default_labelling_run(runs) if run_id is None else spark.createDataFrame(
-        [(run_id,)], "run_id string")
-    return ST.pseudo_label(labels(spark, tables_dir), scores(spark, tables_dir), run)
+    """Pseudo-labels of the extra images.
+
+    The run is looked up first, so that the scan of the score log reads that run only.
+    """
+    if run_id is None:
+        run_id = ST.default_labelling_run(table(spark, tables_dir, "model_runs"))
+    log = table(spark, tables_dir, "score_log").where(F.col("run_id") == F.lit(run_id))
+    return ST.pseudo_label(labels(spark, tables_dir), M.current_scores(log))
 
 
 def pseudo_label(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:

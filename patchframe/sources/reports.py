@@ -31,6 +31,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of CSV files with a header row and no index column."""
     (df.write.mode("errorifexists").option("quoteAll", "false")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
      .options(**{k: v for k, v in _CSV.items() if k != "multiLine"}).csv(path))
 
 

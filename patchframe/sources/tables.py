@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from patchframe.session import ship_package
+from patchframe.sources.reports import read_csv
 
 CELL_LABELS = T.StructType([
     T.StructField("image_name", T.StringType()),
@@ -110,6 +111,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def read_label_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files of cell labels, with a header row, in the columns of ``cell_labels``."""
+    return read_csv(spark, path, CELL_LABELS)
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
