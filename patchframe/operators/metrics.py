@@ -265,15 +265,22 @@ def loss_accuracy(pairs: DataFrame, eps: float = 1e-7) -> DataFrame:
     )
 
 
-AUC_BUCKETS = 4096
+def score_bucket(p: Column | str) -> Column:
+    """Bucket number of a probability, rising with it: the whole part of 64 times its log-odds.
+
+    Buckets narrow towards 0 and 1, where the scores of a confident model lie.
+    """
+    p = _c(p)
+    return (F.when(p <= 0, F.lit(-50_000)).when(p >= 1, F.lit(50_000))
+            .otherwise(F.floor(F.ln(p / (1 - p)) * 64)).cast("int"))
 
 
-def ranking_auc(pairs: DataFrame, buckets: int = AUC_BUCKETS) -> DataFrame:
+def ranking_auc(pairs: DataFrame) -> DataFrame:
     """Exact ROC AUC from probabilities: P(score of a positive > score of a negative), ties 1/2.
 
     Scores are first counted per distinct value (a hash aggregate, so a run
     holding most rows collapses map-side).  The count of negatives below each
-    value is then a prefix sum computed in two levels: over fixed value
+    value is then a prefix sum computed in two levels: over log-odds
     buckets per (run, class), and within each bucket.  No run is ever sorted
     in one task.  Cell type runs average the one-versus-rest AUC of classes
     0-3 and are NULL if any class is absent or fills all truths.
@@ -290,8 +297,7 @@ def ranking_auc(pairs: DataFrame, buckets: int = AUC_BUCKETS) -> DataFrame:
     groups = ["run_id", "task", "k"]
     per_value = scored.groupBy(*groups, "score").agg(
         F.sum("pos").alias("pos"), F.sum(1 - F.col("pos")).alias("neg"))
-    bucket = F.least(F.greatest(F.floor(F.col("score") * buckets), F.lit(0)), F.lit(buckets - 1)).cast("int")
-    per_value = per_value.withColumn("b", bucket)
+    per_value = per_value.withColumn("b", score_bucket("score"))
     below_bucket = per_value.groupBy(*groups, "b").agg(F.sum("neg").alias("bneg")).select(
         *groups, "b", F.coalesce(F.sum("bneg").over(
             Window.partitionBy(*groups).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patchframe.functions.draws import DEFAULT_SEED, bucket_of, draw_key
-from patchframe.functions.keys import cell_type_name
+from patchframe.functions.keys import CELL_TYPE_NAMES, cell_type_name
 from patchframe.session import ensure_checkpoint_dir
 
 RANK_BUCKETS = 256
@@ -149,6 +149,21 @@ def split_summary(assigned: DataFrame) -> DataFrame:
     )
 
 
+def split_report(assigned: DataFrame, grid: DataFrame) -> DataFrame:
+    """Images, distinct patients and class shares per (scheme, split) of ``grid``.
+
+    Images are summed per patient first, so that counting patients needs no second pass.
+    """
+    shares = {name: F.col("cell_type") == code for code, name in enumerate(CELL_TYPE_NAMES)}
+    shares["cancerous"] = F.col("is_cancerous") == 1
+    patients = assigned.groupBy("scheme", "split", "patient_id").agg(
+        F.count(F.lit(1)).alias("images"), *[F.count_if(hit).alias(name) for name, hit in shares.items()])
+    sets = patients.groupBy("scheme", "split").agg(
+        F.sum("images").alias("images"), F.count(F.lit(1)).alias("patients"),
+        *[(F.sum(name) / F.sum("images")).alias(name) for name in shares])
+    return grid.join(sets, ["scheme", "split"], "left").na.fill(0, ["images", "patients"])
+
+
 def epoch_batches(train: DataFrame, epochs: int = 10, batch_size: int = 32,
                   seed: int = DEFAULT_SEED, key: str = "image_name") -> DataFrame:
     """One row per (image, epoch) with its batch number in a seeded per-epoch order.

@@ -25,6 +25,7 @@ from patchframe.operators import split as S
 from patchframe.operators import train as TR
 from patchframe.operators import tuning as TU
 from patchframe.plans.common import labels, pixels, table, trials, write_parquet
+from patchframe.plans.evaluation import pseudo_labels
 from patchframe.session import new_output_dir
 from patchframe.sources import model_store
 
@@ -291,35 +292,42 @@ def refit_best(spark: SparkSession, tables_dir: str, epochs: int = 10) -> DataFr
                         hp=best_configurations(spark, tables_dir))[0]
 
 
+def continue_tuned(spark: SparkSession, store: str, main: DataFrame, extra: DataFrame, validation: DataFrame,
+                   epochs: int = 10, seed: int = DEFAULT_SEED) -> tuple[DataFrame, dict]:
+    """Train the tuned models of a store further on main plus extra images, without augmentation.
+
+    Weights and Adam state go on where the store has them.  Returns (history, models by task).
+    """
+    stored = TR.stored_models(model_store.load_trained(spark, store, [_model_name("cnn_tuned", t) for t in TASKS]))
+    columns = ["image_name", *TASKS, "pixels"]
+    names = {f"combined:{t}": f"CNN tuned, combined data ({TASK_TITLES[t]})" for t in TASKS}
+    tasks = {f"combined:{t}": t for t in TASKS}
+    candidates = {key: {**stored[_model_name("cnn_tuned", t)], "label": t} for key, t in tasks.items()}
+    models, history = TR.fit(spark, main.select(columns).unionByName(extra.select(columns)), candidates,
+                             epochs=epochs, seed=seed + 1, augment=False, validation=validation)
+    trained = {tasks[key]: model for key, model in models.items()}
+    return _history(spark, history, names, tasks, _save(spark, models, names)), trained
+
+
 def retrain_combined(spark: SparkSession, tables_dir: str, epochs: int = 10,
-                     include_holdout: bool = False, seed: int = DEFAULT_SEED) -> DataFrame:
+                     include_holdout: bool = False, seed: int = DEFAULT_SEED, store: str | None = None) -> DataFrame:
     """Continue both tuned models for ``epochs`` on main plus pseudo-labelled extra images.
 
-    The tuned models are first refit from their best trial configurations;
-    training then continues from their weights and Adam state, without
-    augmentation.  By default only the train split of the main images is
-    combined with the extra images, so validation and test stay held out;
-    ``include_holdout=True`` adds them too, which trains on the held-out images.
+    ``store`` is the model store of an earlier :func:`refit_best` (its ``model_store`` column);
+    without it the tuned models are first refit from their best trial configurations.  By
+    default only the train split of the main images is combined with the extra images, so
+    validation and test stay held out; ``include_holdout=True`` adds them too, which trains
+    on the held-out images.
     """
-    from patchframe.plans.evaluation import pseudo_labels
     data = training_set(spark, tables_dir, seed)
-    _, tuned = train_preset(spark, tables_dir, "cnn_tuned", augment=True, epochs=epochs, data=data,
-                            hp=best_configurations(spark, tables_dir))
+    if store is None:
+        history, _ = train_preset(spark, tables_dir, "cnn_tuned", augment=True, epochs=epochs, data=data,
+                                  hp=best_configurations(spark, tables_dir))
+        store = history.first()["model_store"]
     extra = pseudo_labels(spark, tables_dir).join(pixels(spark, tables_dir).select("image_name", "pixels"),
                                                   "image_name")
-    keep = F.lit(True) if include_holdout else (F.col("split") == "train")
-    main = data.where(keep).select("image_name", *TASKS, "pixels")
-    combined = main.unionByName(extra.select("image_name", *TASKS, "pixels"))
-    names, tasks, candidates = {}, {}, {}
-    for task, model in tuned.items():
-        key = f"combined:{task}"
-        candidates[key] = {**model, "label": task}
-        names[key] = f"CNN tuned, combined data ({TASK_TITLES[task]})"
-        tasks[key] = task
-    models, history = TR.fit(spark, combined, candidates, epochs=epochs, seed=seed + 1, augment=False,
-                             validation=_split_rows(data, "val"))
-    store = _save(spark, models, names)
-    return _history(spark, history, names, tasks, store)
+    main = data if include_holdout else data.where(F.col("split") == "train")
+    return continue_tuned(spark, store, main, extra, _split_rows(data, "val"), epochs, seed)[0]
 
 
 # ------------------------------------------------------------ fixed weights
@@ -376,9 +384,3 @@ def score_images(spark: SparkSession, tables_dir: str) -> DataFrame:
         for group in model_groups(tensors)])
     return scored.select(F.col("model").alias("model_name"), "image_name", "probabilities",
                          M.predict("probabilities").alias("prediction"))
-
-
-def evaluate_trained(spark: SparkSession, tables_dir: str, models: dict, data: DataFrame,
-                     task: str) -> DataFrame:
-    """Loss and accuracy of trained models on the test split."""
-    return TR.evaluate(TR.score(spark, models, _task_rows(data, task, "test")))

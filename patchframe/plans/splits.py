@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patchframe.functions.draws import DEFAULT_SEED
 from patchframe.operators import metrics as M
 from patchframe.operators import split as S
-from patchframe.plans.common import labelled_images, labelled_names, write_parquet
+from patchframe.plans.common import labelled_images, labelled_names, pixels, write_parquet
+from patchframe.plans.evaluation import pseudo_labels
 
 SPLIT_COLUMNS = ["image_name", "patient_id", "split"]
 
@@ -70,6 +71,28 @@ def split_leakage(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED
         F.coalesce("shared_images", F.lit(0)).alias("shared_images"))
 
 
+def patient_split_report(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Images, patients and class shares per set of the patient-disjoint and of the stratified split."""
+    rows = _split_input(spark, tables_dir)
+    assigned = S.group_split(rows, "patient_id", seed).withColumn("scheme", F.lit("patient")).unionByName(
+        S.train_val_test_split(rows, "patient_id", seed).withColumn("scheme", F.lit("stratified")))
+    grid = spark.createDataFrame([(scheme, split) for scheme in ("patient", "stratified")
+                                  for split in ("train", "val", "test")], "scheme string, split string")
+    return S.split_report(assigned, grid)
+
+
+def test_rows_in_retrain(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Images of the retraining set with held-out rows included, by the set they come from."""
+    assigned = assign_splits(spark, tables_dir, seed).select("split")
+    extra = pseudo_labels(spark, tables_dir).join(
+        pixels(spark, tables_dir).select("image_name"), "image_name", "left_semi").select(F.lit("extra").alias("split"))
+    counts = assigned.unionByName(extra).groupBy("split").agg(F.count(F.lit(1)).alias("images"))
+    grid = spark.createDataFrame([("train",), ("val",), ("test",), ("extra",)], "split string")
+    images = F.coalesce("images", F.lit(0))
+    return grid.join(counts, "split", "left").select(
+        "split", images.alias("images"), F.try_divide(images, F.sum("images").over(Window.partitionBy())).alias("share"))
+
+
 def split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Images, distinct patients and cancerous images per set of the standard split."""
     return S.split_summary(assign_splits(spark, tables_dir))

@@ -41,8 +41,8 @@ _EMPTY = "\u0000"
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = REPORT) -> DataFrame:
-    """Read a CSV folder written by :func:`write_csv` with a declared schema."""
-    raw = (spark.read.schema(schema).options(**_CSV).option("mode", "FAILFAST")
+    """Read a CSV folder written by :func:`write_csv` with a declared schema, which the header must match."""
+    raw = (spark.read.schema(schema).options(**_CSV).option("mode", "FAILFAST").option("enforceSchema", "false")
            .option("emptyValue", _EMPTY).csv(path))
     cols = [F.when(F.col(f.name) == _EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
             if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields]

@@ -6,7 +6,10 @@ type fails at the scan instead of deep inside a job.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patchframe.session import ship_package
@@ -112,8 +115,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_label_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files of cell labels, with a header row, in the columns of ``cell_labels``."""
-    return read_csv(spark, path, CELL_LABELS)
+    """Read CSV files of cell labels by their header row, in the columns of ``cell_labels``.
+
+    The files may hold these columns in any order; those they lack are NULL.
+    """
+    header = spark.read.option("header", "true").csv(path).columns
+    found = read_csv(spark, path, T.StructType([CELL_LABELS[name] for name in header]))
+    return found.select(*[F.col(f.name) if f.name in header else F.lit(None).cast(f.dataType).alias(f.name)
+                          for f in CELL_LABELS.fields])
+
+
+def read_label_csvs(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """The label CSV files of several datasets as one table; ``paths`` has a path per dataset."""
+    return reduce(DataFrame.unionByName, [
+        read_label_csv(spark, path).withColumn("dataset", F.lit(name)) for name, path in paths.items()])
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:

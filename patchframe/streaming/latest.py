@@ -1,14 +1,12 @@
 """Keep the latest row per key current while rows arrive as a stream.
 
-A streaming aggregation ``max(struct(order..., values...))`` per key holds
-the current row of every key in the state store; each micro-batch emits
-only the keys it changed (update mode).  ``foreachBatch`` appends those
-rows to a changelog folder, one new sub-folder per batch and attempt, so a
-batch replayed after a restart writes its (identical) rows again instead
-of overwriting anything.  Reading the table takes the latest row per key
-over the changelog with the same ordering, so duplicates from replays,
-arrival order and batch boundaries never change the result.  Late rows are
-never dropped: there is no watermark, and the state is the table itself.
+``foreachBatch`` reduces each micro-batch to the latest row per key and
+appends it to a changelog folder, one new sub-folder per batch and attempt,
+so a batch replayed after a restart writes its (identical) rows again
+instead of overwriting anything.  Reading the table takes the latest row per
+key over the changelog with the same ordering, so duplicates from replays,
+arrival order and batch boundaries never change the result.  The stream
+itself keeps no state, however many keys there are, and never drops late rows.
 """
 
 from __future__ import annotations
@@ -33,17 +31,13 @@ def run_latest_stream(stream: DataFrame, keys: list[str], order: list[str], valu
     ``on_batch(spark, batch_id)`` is called after each batch is appended, for
     callers that refresh a derived table.
     """
-    state = stream.groupBy(*keys).agg(F.max(F.struct(*order, *values)).alias("_r"))
-
     def append(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in (*order, *values)])
         target = f"{changelog}/batch={batch_id}/attempt={uuid.uuid4().hex}"
-        rows.write.mode("errorifexists").parquet(target)
+        _latest(batch, keys, order, values).write.mode("errorifexists").parquet(target)
         if on_batch is not None:
             on_batch(batch.sparkSession, batch_id)
 
-    writer = (state.writeStream.outputMode("update").foreachBatch(append)
-              .option("checkpointLocation", checkpoint))
+    writer = stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
     if available_now:
@@ -111,6 +105,16 @@ def read_latest(spark: SparkSession, changelog: str, schema: T.StructType, keys:
     return _latest(changes.select(*names), keys, order, values)
 
 
+def complete_attempts(spark: SparkSession, folder: str) -> list[str]:
+    """One completely written ``attempt=`` folder of every ``batch=`` folder, in batch order."""
+    chosen = []
+    for batch in sorted(_numbered(spark, folder, "batch")):
+        fs, hpath = _fs(spark, f"{folder}/batch={batch}")
+        done = [s.getPath() for s in fs.listStatus(hpath) if fs.exists(s.getPath().suffix("/_SUCCESS"))]
+        chosen += sorted(path.toString() for path in done)[:1]
+    return chosen
+
+
 def compact(spark: SparkSession, changelog: str, schema: T.StructType, keys: list[str],
             order: list[str], values: list[str], every: int = 20) -> bool:
     """Snapshot the current table once ``every`` batches have arrived since the last snapshot.

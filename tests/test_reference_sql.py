@@ -11,7 +11,7 @@ import os
 import pytest
 
 from conftest import assert_same_rows, duckdb_rows, tables_dir
-from patchframe.plans import evaluation, ingest, profiling, streams, tuning
+from patchframe.plans import evaluation, exports, ingest, profiling, review, streams, tuning
 
 CASES = {
     "ingest_labels": (ingest.ingest_labels, ingest.INGEST_LABELS_SQL),
@@ -59,6 +59,10 @@ CASES = {
     "combine_datasets": (evaluation.combine_datasets, evaluation.COMBINE_DATASETS_SQL),
     "per_patient_accuracy": (evaluation.per_patient_accuracy, evaluation.PER_PATIENT_ACCURACY_SQL),
     "calibration_bins": (evaluation.calibration_bins, evaluation.CALIBRATION_BINS_SQL),
+    "run_comparison": (review.run_comparison, review.RUN_COMPARISON_SQL),
+    "recall_thresholds": (review.recall_thresholds, review.RECALL_THRESHOLDS_SQL),
+    "suspect_labels": (review.suspect_labels, review.SUSPECT_LABELS_SQL),
+    "export_training_tables": (exports.export_training_tables, exports.EXPORT_TRAINING_TABLES_SQL),
     "trial_scores": (tuning.trial_scores, tuning.TRIAL_SCORES_SQL),
     "best_trials": (tuning.best_trials, tuning.BEST_TRIALS_SQL),
     "resume_search": (tuning.resume_search, tuning.RESUME_SEARCH_SQL),
