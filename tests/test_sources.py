@@ -46,3 +46,19 @@ def test_pseudo_labels_export_as_csv_and_read_one_run_of_the_score_log(spark, tm
     assert_same_rows(back, pseudo.collect())
     plan = evaluation.pseudo_labels(spark, tables_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(run_id," in plan
+
+
+def test_label_csv_columns_are_found_by_name(spark, tmp_path):
+    # Made-up rows: text that a careless reader would trim, split or take for NULL.
+    names = [" a\\b,\"c\".png ", "", "line\r\nbreak\rü.png", None]
+    labels = spark.createDataFrame([(n, i, 1) for i, n in enumerate(names)],
+                                   "image_name string, patient_id long, is_cancerous int")
+    paths = {"main": str(tmp_path / "main"), "extra": str(tmp_path / "extra")}
+    reports.write_csv(labels, paths["main"])
+    reports.write_csv(labels.select("is_cancerous", "patient_id", "image_name"), paths["extra"])
+    found = tables.read_label_csvs(spark, paths)
+    assert found.columns == tables.CELL_LABELS.fieldNames()
+    for dataset in paths:
+        rows = found.where(found.dataset == dataset).orderBy("patient_id").collect()
+        assert [r.image_name for r in rows] == names
+        assert all(r.is_cancerous == 1 and r.cell_type is None and r.received_at is None for r in rows)
