@@ -1,9 +1,9 @@
 """Decoding of 8-bit PNG files into pixel arrays, for use inside Spark tasks.
 
 Only the standard library (``zlib``, ``struct``) and NumPy are used, so the
-decoder runs on any executor.  It accepts complete, non-interlaced 8-bit
-grey, RGB and RGBA files and raises :class:`PngError` with a short reason
-for anything else, which the ingest job records in its quarantine.
+decoder runs on any executor.  It accepts complete 8-bit grey, RGB and RGBA
+files and gives a :class:`PngError` with a short reason for anything else,
+which the ingest job records in its quarantine.
 """
 
 from __future__ import annotations
@@ -59,48 +59,44 @@ def _paeth(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     return np.where((pa <= pb) & (pa <= pc), a, np.where(pb <= pc, b, c))
 
 
-def _unfilter(rows: np.ndarray, width: int, bpp: int) -> np.ndarray:
-    """Undo the per-scanline filters (None, Sub, Up, Average, Paeth)."""
-    height = rows.shape[0]
-    stride = width * bpp
-    kinds = rows[:, 0]
-    lines = rows[:, 1:].astype(np.int32)
+def _unfilter(rows: np.ndarray, bpp: int) -> np.ndarray:
+    """Undo the scanline filters (None, Sub, Up, Average, Paeth) of equally sized pictures together.
+
+    ``rows`` is ``(pictures, height, 1 + width * bpp)``, each line led by its filter type.
+    """
+    n, height, stride = rows.shape
+    kinds, lines = rows[:, :, 0], rows[:, :, 1:].reshape(n, height, (stride - 1) // bpp, bpp)
     if not kinds.any():
-        return lines.astype(np.uint8)
-    out = np.zeros((height, stride), dtype=np.int32)
-    prev = np.zeros(stride, dtype=np.int32)
+        return lines
+    width = lines.shape[2]
+    # A border of zeros stands above the first line and left of the first pixel.
+    out = np.zeros((n, height + 1, width + 1, bpp), dtype=np.int16)
     for y in range(height):
-        kind = int(kinds[y])
-        line = lines[y]
-        if kind == 0:
-            cur = line
-        elif kind == 1:
-            cur = np.cumsum(line.reshape(width, bpp), axis=0).reshape(stride) & 255
-        elif kind == 2:
-            cur = (line + prev) & 255
-        elif kind in (3, 4):
-            cur = np.zeros(stride, dtype=np.int32)
-            up = prev.reshape(width, bpp)
-            raw = line.reshape(width, bpp)
-            done = cur.reshape(width, bpp)
-            zero = np.zeros(bpp, dtype=np.int32)
-            for x in range(width):
-                left = done[x - 1] if x else zero
-                upleft = up[x - 1] if x else zero
-                if kind == 3:
-                    pred = (left + up[x]) >> 1
-                else:
-                    pred = _paeth(left, up[x], upleft)
-                done[x] = (raw[x] + pred) & 255
-        else:
-            raise PngError(f"unknown filter type {kind}")
-        out[y] = cur
-        prev = cur
-    return out.astype(np.uint8)
-
-
-def decode_png(data: bytes | None) -> np.ndarray:
-    """Decode a PNG into a ``(height, width, channels)`` uint8 array."""
+        for kind in np.unique(kinds[:, y]):
+            which = np.flatnonzero(kinds[:, y] == kind)
+            line, up = lines[which, y].astype(np.int16), out[which, y]
+            done = np.zeros_like(up)
+            if kind == 0:
+                done[:, 1:] = line
+            elif kind == 1:
+                done[:, 1:] = np.cumsum(line, axis=1, dtype=np.int64) & 255
+            elif kind == 2:
+                done[:, 1:] = (line + up[:, 1:]) & 255
+            else:
+                for x in range(width):
+                    left, above = done[:, x], up[:, x + 1]
+                    guess = (left + above) >> 1 if kind == 3 else _paeth(left, above, up[:, x])
+                    done[:, x + 1] = (line[:, x] + guess) & 255
+            out[which, y + 1] = done
+    return out[:, 1:, 1:].astype(np.uint8)
+
+
+#: Interlacing passes: first column and line, then the steps between columns and lines.
+PASSES = [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)]
+
+
+def _filtered(data: bytes | None) -> tuple[tuple[int, int, int], list]:
+    """((height, width, channels), [(pass, filtered lines)]) of a PNG file."""
     if not data:
         raise PngError("empty file")
     width, height, depth, colour, interlace = read_header(data)
@@ -108,39 +104,46 @@ def decode_png(data: bytes | None) -> np.ndarray:
         raise PngError(f"unsupported bit depth {depth}")
     if colour not in COLOUR_CHANNELS:
         raise PngError(f"unsupported colour type {colour}")
-    if interlace:
-        raise PngError("interlaced PNG not supported")
     if width == 0 or height == 0:
         raise PngError("empty picture")
     bpp = COLOUR_CHANNELS[colour]
     payload = b"".join(body for kind, body in _chunks(data) if kind == b"IDAT")
     try:
-        raw = zlib.decompress(payload)
+        raw = np.frombuffer(zlib.decompress(payload), dtype=np.uint8)
     except zlib.error as exc:
         raise PngError("corrupt image data") from exc
-    stride = width * bpp
-    if len(raw) != height * (stride + 1):
+    parts, at = [], 0
+    for x, y, dx, dy in PASSES if interlace else [(0, 0, 1, 1)]:
+        lines, columns = len(range(y, height, dy)), len(range(x, width, dx))
+        if lines and columns:
+            size = lines * (columns * bpp + 1)
+            if at + size > raw.size:
+                raise PngError("image data size mismatch")
+            rows = raw[at:at + size].reshape(lines, -1)
+            if rows[:, 0].max() > 4:
+                raise PngError(f"unknown filter type {rows[:, 0].max()}")
+            parts.append(((x, y, dx, dy), rows))
+            at += size
+    if at != raw.size:
         raise PngError("image data size mismatch")
-    rows = np.frombuffer(raw, dtype=np.uint8).reshape(height, stride + 1)
-    return _unfilter(rows, width, bpp).reshape(height, width, bpp)
-
-
-def encode_png(pixels: np.ndarray) -> bytes:
-    """Encode a ``(height, width, channels)`` uint8 array as a PNG (filter 0).
-
-    Used to write small files, for example when building archives.
-    """
-    pixels = np.ascontiguousarray(pixels, dtype=np.uint8)
-    if pixels.ndim == 2:
-        pixels = pixels[:, :, None]
-    height, width, channels = pixels.shape
-    colour = {1: 0, 3: 2, 4: 6}[channels]
-
-    def chunk(kind: bytes, body: bytes) -> bytes:
-        crc = zlib.crc32(kind + body) & 0xFFFFFFFF
-        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", crc)
-
-    raw = b"".join(b"\x00" + pixels[y].tobytes() for y in range(height))
-    header = struct.pack(">IIBBBBB", width, height, 8, colour, 0, 0, 0)
-    return (SIGNATURE + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(raw))
-            + chunk(b"IEND", b""))
+    return (height, width, bpp), parts
+
+
+def decode_pngs(files: list) -> list:
+    """Each file as a ``(height, width, channels)`` uint8 array, or as the :class:`PngError` it raised."""
+    pictures: list = []
+    groups: dict = {}
+    for i, data in enumerate(files):
+        try:
+            shape, parts = _filtered(data)
+        except PngError as exc:
+            pictures.append(exc)
+            continue
+        pictures.append(np.empty(shape, dtype=np.uint8))
+        for place, rows in parts:
+            groups.setdefault((rows.shape, shape[2]), []).append((i, place, rows))
+    for (_, bpp), members in groups.items():
+        done = _unfilter(np.stack([rows for _, _, rows in members]), bpp)
+        for (i, (x, y, dx, dy), _), pixels in zip(members, done):
+            pictures[i][y::dy, x::dx] = pixels
+    return pictures

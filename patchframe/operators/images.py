@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patchframe.functions import pixels as px
-from patchframe.functions.png import PngError, decode_png
+from patchframe.functions.png import PngError, decode_pngs
 
 DECODED = T.StructType([
     T.StructField("path", T.StringType()),
@@ -37,16 +37,13 @@ def _decode_batches(batches):
         paths = batch.column("path").to_pylist()
         contents = batch.column("content").to_pylist()
         out = {f.name: [] for f in DECODED.fields}
-        for path, content in zip(paths, contents):
+        for path, image in zip(paths, decode_pngs(contents)):
             out["path"].append(path)
             out["image_name"].append(path.rsplit("/", 1)[-1] if path is not None else None)
-            try:
-                image = decode_png(content)
-                sh, sw, sc = image.shape
-                rgb = px.to_rgb(image)
-                row = (px.SIDE, px.SIDE, px.CHANNELS, rgb.tobytes(), sh, sw, sc, None)
-            except PngError as exc:
-                row = (None, None, None, None, None, None, None, str(exc))
+            if isinstance(image, PngError):
+                row = (None, None, None, None, None, None, None, str(image))
+            else:
+                row = (px.SIDE, px.SIDE, px.CHANNELS, px.to_rgb(image).tobytes(), *image.shape, None)
             for name, value in zip(DECODED.fieldNames()[2:], row):
                 out[name].append(value)
         yield pa.RecordBatch.from_pydict(out, schema=_arrow(DECODED))

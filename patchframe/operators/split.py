@@ -7,7 +7,7 @@ Exact per-group ranks are computed without sorting a whole group in one
 task: rows are spread over hash-prefix buckets whose order agrees with the
 key order, bucket sizes are summed into offsets (a table of groups x
 buckets), and each bucket is ranked on its own.  A patient holding a third
-of all rows is thus ranked by hundreds of tasks.
+of all rows is thus ranked in thousands of pieces.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from patchframe.functions.draws import DEFAULT_SEED, bucket_of, draw_key
 from patchframe.functions.keys import CELL_TYPE_NAMES, cell_type_name
 from patchframe.session import ensure_checkpoint_dir
 
-RANK_BUCKETS = 256
+RANK_BUCKETS = 4096
 
 
 def rank_within(df: DataFrame, groups: list[str], key: str, tie: str,

@@ -8,7 +8,7 @@ from patchframe.functions.draws import DEFAULT_SEED
 from patchframe.operators import augment as A
 from patchframe.operators import images as I
 from patchframe.operators import labels as L
-from patchframe.plans.common import labelled_images, labels, pixels
+from patchframe.plans.common import labelled_images, labels, pixels, write_parquet
 from patchframe.plans.splits import training_images
 
 
@@ -43,8 +43,12 @@ def approx_intensity_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def duplicate_images(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Groups of files with identical decoded pixels, and whether their labels disagree."""
-    return I.duplicate_images(pixels(spark, tables_dir), labels(spark, tables_dir))
+    """Groups of files with identical decoded pixels, and whether their labels disagree.
+
+    The decoded images are written first, since the search reads them twice.
+    """
+    decoded = write_parquet(spark, pixels(spark, tables_dir).select("image_name", "pixels"), "decoded_images")
+    return I.duplicate_images(decoded, labels(spark, tables_dir))
 
 
 def random_flip(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 
 from conftest import tables_dir
+from patchframe.functions.png import PASSES, decode_pngs
 from patchframe.operators import augment as A
 from patchframe.operators import images as I
 from patchframe.sources.tables import PATCH_FILES
@@ -40,19 +41,21 @@ def _filter_line(kind, line, prev, bpp):
     return bytes([kind]) + bytes(out)
 
 
-def encode_png(image: np.ndarray) -> bytes:
+def encode_png(image: np.ndarray, interlaced: bool = False) -> bytes:
     """A valid 8-bit PNG of an (h, w, c) array, c in 1, 3, 4; filters cycle 0-4 by row."""
     h, w, c = image.shape
     colour = {1: 0, 3: 2, 4: 6}[c]
-    lines, prev = [], bytes(w * c)
-    for y in range(h):
-        line = image[y].astype(np.uint8).tobytes()
-        lines.append(_filter_line(y % 5, line, prev, c))
-        prev = line
+    lines = []
+    for x, y, dx, dy in PASSES if interlaced else [(0, 0, 1, 1)]:
+        part = image[y::dy, x::dx].astype(np.uint8)
+        prev = bytes(part.shape[1] * c)
+        for i, row in enumerate(part if prev else []):
+            lines.append(_filter_line(i % 5, row.tobytes(), prev, c))
+            prev = row.tobytes()
 
     def chunk(kind, body):
         return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body) & 0xFFFFFFFF)
-    header = struct.pack(">IIBBBBB", w, h, 8, colour, 0, 0, 0)
+    header = struct.pack(">IIBBBBB", w, h, 8, colour, 0, 0, int(interlaced))
     return (SIGNATURE + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(b"".join(lines)))
             + chunk(b"IEND", b""))
 
@@ -102,6 +105,12 @@ def test_decode_converts_every_supported_layout(spark, pictures):
     assert set(reasons) == {"empty.png", "cut.png", "text.png"} and all(reasons.values())
 
 
+def test_interlaced_files_decode_like_others(pictures):
+    images = [*pictures.values(), np.full((1, 1, 3), 7, np.uint8), pictures["big.png"][:5, :3]]
+    for image, decoded in zip(images, decode_pngs([encode_png(i, interlaced=True) for i in images])):
+        assert np.array_equal(image, decoded)
+
+
 def _pixel_table(spark, n, seed=3):
     rng = np.random.default_rng(seed)
     rows = [(f"img{i:04d}.png", bytearray(rng.integers(0, 256, 2187, dtype=np.uint8).tobytes()))
