@@ -1,8 +1,9 @@
-"""Secrets in texts, told from examples by who owns them.
+"""Secrets in texts, told from examples by how far they have spread.
 
 Fixed patterns find assignments, access keys and long hexadecimal strings.  Other strings
-that look like credentials are only judged with the whole corpus in view: one that a
-single owner uses is taken for a live secret, one that many copy is an example.
+that look like credentials are only judged with the whole corpus in view: one that stands
+in few repositories of one or two owners is taken for a live secret, one that many owners
+or many repositories copy is an example.
 All work is done by built-in SQL functions.
 """
 
@@ -37,8 +38,10 @@ CREDENTIAL = Kind(
     "owned", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])(?=[a-z0-9+/_-]{0,40}[A-Z])(?=[A-Z0-9+/_-]{0,40}[a-z])"
     r"[A-Za-z0-9+/_-]{20,}", 0, 20)
 
-#: A credential found with more owners than this is an example that people copy.
-MAX_OWNERS = 1
+#: A credential found with more owners, or in more repositories, is an example that people
+#: copy.  Two owners may still share a live one, when a document was copied between them.
+MAX_OWNERS = 2
+MAX_REPOSITORIES = 10
 
 #: What a redacted secret is replaced by.
 REDACTED = "[secret]"
@@ -78,15 +81,15 @@ def _listed(spans: Column) -> Column:
 
 
 def scan_secrets(docs: DataFrame, keep: list[str], owner: str = "source", repository: str = "doc_id",
-                 max_owners: int = MAX_OWNERS) -> DataFrame:
+                 max_owners: int = MAX_OWNERS, max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
     """Find the secrets of every whole ``text``.
 
     Returns the ``keep`` columns, ``fixed`` (spans of the fixed patterns) and ``spans``
-    (those and credentials that at most ``max_owners`` owners use), both ordered by start
-    and then kind.  A credential that overlaps a fixed span is not reported again.  Owners
-    and repositories are counted over the whole corpus, per hash of the credential; all
-    rows without an owner count as one.  A null text has no spans; repeated rows have the
-    same ones.
+    (those and credentials that at most ``max_owners`` owners use, in at most
+    ``max_repositories`` of their repositories), both ordered by start and then kind.  A
+    credential that overlaps a fixed span is not reported again.  Owners and repositories
+    are counted over the whole corpus, per hash of the credential; all rows without an owner
+    count as one.  A null text has no spans; repeated rows have the same ones.
     """
     text = F.coalesce("text", F.lit(""))
     fixed = F.array_sort(F.concat(*(find_spans(text, kind, i) for i, kind in enumerate(FIXED_KINDS))))
@@ -104,11 +107,12 @@ def scan_secrets(docs: DataFrame, keep: list[str], owner: str = "source", reposi
     uses = found.where(F.size("credentials") > 0).select(
         "row", "repository", F.coalesce("owner", F.lit("")).alias("owner"), F.explode("credentials").alias("span"))
     uses = uses.withColumn("hash", F.sha2(F.col("span.value"), 256))
-    # Distinct owners first, so that a string copied into a third of all texts is one row per owner.
-    owners = (uses.groupBy("hash", "owner").agg(F.approx_count_distinct("repository").alias("repositories"))
+    # Counted in steps, so that a string copied into a third of all texts is spread by repository first.
+    spread = (uses.select("hash", "owner", "repository").distinct()
+              .groupBy("hash", "owner").agg(F.count("*").alias("repositories"))
               .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
-    live = uses.join(owners.where(F.col("owners") <= max_owners), "hash").groupBy("row").agg(
-        F.collect_list("span").alias("owned"))
+    few = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
+    live = uses.join(spread.where(few), "hash").groupBy("row").agg(F.collect_list("span").alias("owned"))
     spans = F.array_sort(F.concat("fixed", F.coalesce("owned", F.array().cast(_SPAN))))
     return found.join(live, "row", "left").select(
         *(F.col(v).alias(k) for k, v in columns.items()), "fixed", spans.alias("spans"))
