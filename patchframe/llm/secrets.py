@@ -35,7 +35,7 @@ FIXED_KINDS = (
 
 #: Looks like a credential: a long unbroken string with capitals, small letters and digits.
 CREDENTIAL = Kind(
-    "owned", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])(?=[a-z0-9+/_-]{0,40}[A-Z])(?=[A-Z0-9+/_-]{0,40}[a-z])"
+    "owned", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])"
     r"[A-Za-z0-9+/_-]{20,}", 0, 20)
 
 #: A credential found with more owners, or in more repositories, is an example that people
