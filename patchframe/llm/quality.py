@@ -2,8 +2,8 @@
 
 The outlier rule compares a document's text statistics with those of its own language
 and source.  Centre and spread come from the minimum covariance determinant: the
-estimate is refined on the three quarters of each group closest to it, so junk in the
-group does not widen what counts as usual.
+estimate is refined on the half of each group closest to it, so junk in the group does
+not widen what counts as usual.  Copies count once, and small groups lean on their language.
 """
 
 from __future__ import annotations
@@ -24,11 +24,14 @@ MAX_REPEATED = 0.3
 REPEAT_WINDOW = 8
 
 #: Share of each group that the estimate rests on, and how often it is refined.
-CORE_SHARE = 0.75
+CORE_SHARE = 0.5
 REFINEMENTS = 3
 
-#: Ratio of a normal distribution's covariance to that of its central 75%, in five dimensions.
-CONSISTENCY = 1.41
+#: Ratio of a normal distribution's covariance to that of its central half, in five dimensions.
+CONSISTENCY = 1.91
+
+#: The estimate over a whole language counts as much as this many core documents of a group.
+LANGUAGE_WEIGHT = 10
 
 #: Spread of each transformed statistic between ordinary documents of any group, added to
 #: the estimate: it steadies small groups and statistics that hardly vary within a group.
@@ -110,49 +113,67 @@ def _distance() -> Column:
 
 
 def _estimates(sums: DataFrame) -> DataFrame:
-    """Centre and inverse covariance per group from counts, sums and sums of products."""
+    """Centre and inverse covariance per group from counts, sums and sums of products.
+
+    The sums of the group's language follow its own; the fewer documents a group has, the
+    closer its estimate is drawn to that of the language.
+    """
     size = len(FEATURES)
 
+    def moments(columns):
+        n, *sums = (c.to_numpy(zero_copy_only=False).astype(float) for c in columns)
+        sums = np.column_stack(sums) / n[:, None]
+        centre, products = sums[:, :size], np.empty((len(n), size, size))
+        for k, (i, j) in enumerate((i, j) for i in range(size) for j in range(i + 1)):
+            products[:, i, j] = products[:, j, i] = sums[:, size + k]
+        return n, centre, products - centre[:, :, None] * centre[:, None, :]
+
     def solve(batches):
         usual = np.diag(np.square(USUAL_SPREAD))
         for batch in batches:
-            n = batch.column(1).to_numpy(zero_copy_only=False).astype(float)[:, None]
-            sums = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns[2:]])
-            centre, products = sums[:, :size] / n, np.empty((len(n), size, size))
-            for k, (i, j) in enumerate((i, j) for i in range(size) for j in range(i + 1)):
-                products[:, i, j] = products[:, j, i] = sums[:, size + k]
-            scatter = products - n[:, :, None] * centre[:, :, None] * centre[:, None, :]
-            spread = CONSISTENCY * scatter / n[:, :, None] + usual
+            half = (batch.num_columns - 1) // 2
+            n, centre, scatter = moments(batch.columns[1: 1 + half])
+            _, language_centre, language_scatter = moments(batch.columns[1 + half:])
+            own = (n / (n + LANGUAGE_WEIGHT))[:, None]
+            centre = own * centre + (1 - own) * language_centre
+            scatter = own[:, :, None] * scatter + (1 - own[:, :, None]) * language_scatter
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(list(centre), pa.list_(pa.float64())),
-                 pa.array(list(np.linalg.inv(spread).reshape(len(n), -1)), pa.list_(pa.float64()))],
+                 pa.array(list(np.linalg.inv(CONSISTENCY * scatter + usual).reshape(len(n), -1)),
+                          pa.list_(pa.float64()))],
                 ["group", "centre", "precision"])
 
     return sums.mapInArrow(solve, "group string, centre array<double>, precision array<double>")
 
 
 def usual_statistics(stats: DataFrame) -> DataFrame:
-    """Minimum-covariance-determinant estimate of ``features`` per ``group``.
+    """Minimum-covariance-determinant estimate of ``features`` per ``group`` and ``language``.
 
     Starts from each group's medians and the usual spread.  Every refinement takes the
     ``CORE_SHARE`` of the group closest to the estimate, whose limit is an approximate
     quantile, and estimates again from their sums, so a group of any size is handled by
-    partial aggregates.  Returns ``group``, ``centre`` and ``precision``.
+    partial aggregates.  Documents with equal features count once, so a text copied often
+    is not what is usual.  Returns ``group`` (languages are groups too), ``centre`` and
+    ``precision``.
     """
     size = len(FEATURES)
+    stats = written(stats.select(F.explode(F.array("group", "language")).alias("group"), "language", "features")
+                    .distinct(), "distinct-stats")
     medians = F.array(*(F.percentile_approx(F.col("features")[i], 0.5, 1000) for i in range(size)))
     flat = np.diag(1 / np.square(USUAL_SPREAD)).ravel().tolist()
     current = written(stats.groupBy("group").agg(medians.alias("centre"))
                       .withColumn("precision", F.array(*map(F.lit, flat))), "usual")
     for _ in range(REFINEMENTS):
-        near = stats.select("group", "features").join(current, "group").withColumn("distance", _distance())
+        near = stats.join(current, "group").withColumn("distance", _distance())
         limits = near.groupBy("group").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
         core = near.join(written(limits, "limits"), "group").where("distance <= limit")
         value = [F.col("features")[i] for i in range(size)]
-        sums = core.groupBy("group").agg(
+        sums = written(core.groupBy("group", "language").agg(
             F.count("*").alias("n"), *(F.sum(value[i]).alias(f"s{i}") for i in range(size)),
-            *(F.sum(value[i] * value[j]).alias(f"p{i}_{j}") for i in range(size) for j in range(i + 1)))
-        current = written(_estimates(sums), "usual")
+            *(F.sum(value[i] * value[j]).alias(f"p{i}_{j}") for i in range(size) for j in range(i + 1))), "sums")
+        whole = sums.where("group = language").drop("group")
+        whole = whole.select("language", *(F.col(c).alias(f"language {c}") for c in whole.columns[1:]))
+        current = written(_estimates(sums.join(whole, "language").drop("language")), "usual")
     return current
 
 
@@ -164,12 +185,13 @@ def judge_quality(docs: DataFrame, keep: list[str]) -> DataFrame:
     ``n_dup_lines`` (lines with a word that equal an earlier line), ``n_repeat_words``
     (words inside eight-word windows that occur twice or more), ``base_failed`` (too few
     words or too many repeated ones) and ``kept``.  Documents are compared within their
-    ``lang`` and ``source``; nulls there form groups like any other value.  A null text
-    has no words and fails.  Repeated rows are judged alike.
+    ``lang`` and ``source``, small groups also with the rest of their ``lang``; nulls there
+    form groups like any other value.  The only document of a language has nothing to be
+    compared with and passes this rule.  A null text has no words and fails.  Repeated rows are judged alike.
     """
     ship_package(docs.sparkSession)
-    group = F.to_json(F.array("lang", "source"))
-    stats = written(_text_stats(docs.withColumn("group", group), [*keep, "group"]), "text-stats")
+    groups = {"group": F.to_json(F.array("lang", "source")), "language": F.to_json(F.array("lang"))}
+    stats = written(_text_stats(docs.withColumns(groups), [*keep, *groups]), "text-stats")
     long_enough = stats.where(F.col("n_words") >= MIN_WORDS)
     usual = usual_statistics(long_enough)
     failed = (F.col("n_words") < MIN_WORDS) | (
