@@ -20,14 +20,16 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language can be told; texts without a letter and null texts go.
+    """Keep documents whose text has a letter; null texts go too.
 
-    A missing ``lang`` is filled with the prediction.
+    A missing ``lang`` is filled with the prediction, and stays null if no document has a
+    label to learn from.
     """
     docs = docs.select(COLUMNS)
     model = learn_languages(docs.where(~held_out(F.col("doc_id"))))
-    found = identify_languages(docs, model, COLUMNS).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
+    found = identify_languages(docs.where(F.col("text").rlike(r"\p{L}")), model, COLUMNS)
+    told = F.when(F.col("lang_pred") != UNDETERMINED, F.col("lang_pred"))
+    return found.withColumn("lang", F.coalesce("lang", told)).select(COLUMNS)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
