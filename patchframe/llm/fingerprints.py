@@ -17,6 +17,13 @@ from patchframe.llm.components import written
 #: it has at most (distinct terms of an average text) / (lower share) entries.
 LEAST_SHARE, MOST_SHARE = 0.0005, 0.02
 
+#: Copies and near copies of one text count together as at most this share of all texts:
+#: enough for its words to enter the lexicon, too little to push them out of it.
+COPIES_SHARE = 0.001
+
+#: Signatures of a text, the lowest hashes of its runs of three words; near copies share most.
+SIGNATURES = 4
+
 #: Subsets of each density; a subset of density 1/d keeps about every d-th lexicon term.
 SUBSETS = 8
 DENSITIES = (4, 16, 64, 256)
@@ -24,17 +31,51 @@ DENSITIES = (4, 16, 64, 256)
 _OWN = ""  # stands for the text itself among its terms
 
 
+def _words(text: Column) -> Column:
+    return F.split(F.lower(text), r"[^\p{L}\p{N}]+")
+
+
 def _terms(text: Column) -> Column:
     """The distinct words of a text, in lower case, and the mark for the text itself."""
-    words = F.split(F.lower(text), r"[^\p{L}\p{N}]+")
-    return F.array_distinct(F.array_append(words, _OWN))
+    return F.array_distinct(F.array_append(_words(text), _OWN))
+
+
+def _weighed(texts: DataFrame) -> DataFrame:
+    """The ``words`` of every text and its ``weight``, below 1 in large groups of copies.
+
+    A text's group is as large as the second most common of its signatures, so one common
+    passage does not make copies of texts that differ otherwise.  Only groups above
+    ``COPIES_SHARE`` are looked up, and there are at most ``SIGNATURES / COPIES_SHARE``.
+    """
+    words = texts.select(_words(F.col("text")).alias("words"))
+    size = F.size("words")
+    runs = F.transform(F.arrays_zip("words", F.slice("words", 2, size).alias("b"), F.slice("words", 3, size).alias("c")),
+                       lambda run: F.xxhash64(run))
+    hashed = words.select("words", runs.alias("runs"))
+
+    def lowest(k: int) -> Column:
+        return F.array_min(F.transform("runs", lambda run: F.xxhash64(F.lit(k), run))).alias(f"signature {k}")
+
+    signed = hashed.select("words", *map(lowest, range(SIGNATURES)))
+    most = max(2.0, COPIES_SHARE * texts.count())
+    groups = written(signed.select(F.explode(F.array(*signed.columns[1:])).alias("signature"))
+                     .groupBy("signature").agg(F.count("*").alias("n")).where(F.col("n") > most), "copies")
+    for k in range(SIGNATURES):
+        own = groups.select(F.col("signature").alias(f"signature {k}"), F.col("n").alias(f"n {k}"))
+        signed = signed.join(F.broadcast(own), f"signature {k}", "left")
+    sizes = F.array(*(F.coalesce(f"n {k}", F.lit(0)) for k in range(SIGNATURES)))
+    second = F.sort_array(sizes, asc=False)[1]
+    return signed.select("words", F.when(second > most, most / second).otherwise(1.0).alias("weight"))
 
 
 def build_lexicon(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """Hashes (``term``) of the words within the frequency band, over all texts."""
+    """Hashes (``term``) of the words within the frequency band, over all texts.
+
+    Large groups of copies and near copies are weighed down.
+    """
     texts = docs.select(F.coalesce(text_column, F.lit("")).alias("text"))
-    words = texts.select(F.explode(_terms(F.col("text"))).alias("word"))
-    counts = words.groupBy(F.xxhash64("word").alias("term")).agg(F.count("*").alias("texts"))
+    words = _weighed(texts).select("weight", F.explode(F.array_distinct(F.array_append("words", _OWN))).alias("word"))
+    counts = words.groupBy(F.xxhash64("word").alias("term")).agg(F.sum("weight").alias("texts"))
     counts = written(counts.where(F.col("texts") > 1), "term-counts")
     total = counts.where(F.col("term") == F.xxhash64(F.lit(_OWN))).agg(F.max("texts")).first()[0] or 0
     return counts.where(F.col("texts").between(LEAST_SHARE * total, MOST_SHARE * total)).select("term")
