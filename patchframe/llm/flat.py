@@ -64,15 +64,16 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse, modulo 2**64."""
-    out = []
-    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
-        steps = np.full(size, base, dtype=np.uint64)
-        steps[0] = 1
-        out.append(np.cumprod(steps))
-    return out[0], out[1]
+def _powers(base: int, count: int) -> np.ndarray:
+    """The first ``count`` powers of ``base``, modulo 2**64."""
+    steps = np.full(count, base & 0xFFFFFFFFFFFFFFFF, dtype=np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps)
+
+
+_INVERSE = pow(_BASE, -1, 1 << 64)
+_STEP = CHUNK_BYTES
+_LOW, _LOW_INVERSE = _powers(_BASE, _STEP), _powers(_INVERSE, _STEP)
 
 
 @lru_cache(maxsize=2)
@@ -83,11 +84,21 @@ def _symbol_values(symbols: int) -> np.ndarray:
 def hash_spans(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of each span ``symbols[start:end]``; equal spans hash alike in any array."""
     values = _symbol_values(256 if symbols.dtype == np.uint8 else 0x110000)
-    size = 1 << max(20, int(len(symbols)).bit_length())
-    power, inverse = _powers(size)
+    # A symbol's factor is a power of the base: one from a fixed table, and one more per _STEP symbols.
+    rows = len(symbols) // _STEP + 1
+    high, high_inverse = (_powers(pow(base, _STEP, 1 << 64), rows) for base in (_BASE, _INVERSE))
     sums = np.zeros(len(symbols) + 1, dtype=np.uint64)
-    np.cumsum(values[symbols] * power[: len(symbols)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts])
+    np.take(values, symbols, out=sums[1:], mode="clip")
+    for row in range(rows):
+        part = sums[1 + row * _STEP: 1 + (row + 1) * _STEP]
+        part *= _LOW[: len(part)]
+        if row:
+            part *= high[row]
+    np.cumsum(sums, out=sums)
+    back = _LOW_INVERSE[starts % _STEP]
+    if rows > 1:
+        back *= high_inverse[starts // _STEP]
+    return mix((sums[ends] - sums[starts]) * back)
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

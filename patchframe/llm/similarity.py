@@ -24,7 +24,7 @@ from patchframe.session import ship_package
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 
-#: Shingles of one block of rows in the matrix product; bounds the memory of a task.
+#: Shingles of one block of rows or columns in the matrix product; bounds the memory of a task.
 BLOCK_SHINGLES = 1_000_000
 
 _TOP = np.uint64(32)
@@ -77,30 +77,39 @@ def _column_blocks(docs: DataFrame, words: int, blocks: int) -> DataFrame:
     Each row packs, for one run of texts and one block, the hashes and the set that each
     belongs to; a set that several texts of a task have is sent once.
     """
-    def cut(batches):
-        sent = np.zeros(0, np.uint64)
+    def runs(batches):
+        """Distinct new sets of a task, in runs of about a block's shingles."""
+        sent, waiting, held = np.zeros(0, np.uint64), [], 0
         for batch in batches:
-            for _, _, data, offsets in text_chunks(batch.column(0), 8 << 20):
+            for _, _, data, offsets in text_chunks(batch.column(0)):
                 hashes, at = shingle_sets(data, offsets, words)
                 keys, where = np.unique(set_keys(hashes, at), return_index=True)
                 fresh = (keys != 0) & ~np.isin(keys, sent)
                 keys, where = keys[fresh], where[fresh]
                 sent = np.concatenate([sent, keys])
                 sizes = at[where + 1] - at[where]
-                hashes, owner = hashes[ranges(at[where], sizes)], np.repeat(np.arange(len(keys)), sizes)
-                order = np.argsort(hashes)
-                hashes, owner = hashes[order], owner[order].astype(np.uint32)
-                block = ((hashes >> _TOP) * np.uint64(blocks)) >> _TOP
-                edges = np.searchsorted(block, np.arange(blocks + 1, dtype=np.uint64))
-                full = np.flatnonzero(np.diff(edges))
-                for b in full:
-                    a, z = edges[b], edges[b + 1]
-                    here, local = np.unique(owner[a:z], return_inverse=True)
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array([b], pa.int32()), pa.array([hashes[a:z].tobytes()]),
-                        pa.array([local.astype(np.uint16 if len(here) < 1 << 16 else np.uint32).tobytes()]),
-                        pa.array([keys[here].tobytes()]), pa.array([sizes[here].astype(np.uint32).tobytes()])],
-                        ["block", "hashes", "owners", "keys", "sizes"])
+                waiting.append((keys, sizes, hashes[ranges(at[where], sizes)]))
+                held += len(waiting[-1][2])
+                if held >= BLOCK_SHINGLES:
+                    yield [np.concatenate(part) for part in zip(*waiting)]
+                    waiting, held = [], 0
+        if held:
+            yield [np.concatenate(part) for part in zip(*waiting)]
+
+    def cut(batches):
+        for keys, sizes, hashes in runs(batches):
+            owner = np.repeat(np.arange(len(keys), dtype=np.uint32), sizes)
+            order = np.argsort(hashes)
+            hashes, owner = hashes[order], owner[order]
+            block = ((hashes >> _TOP) * np.uint64(blocks)) >> _TOP
+            begins = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
+            for a, z in zip(begins, np.r_[begins[1:], len(block)]):
+                here, local = np.unique(owner[a:z], return_inverse=True)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([block[a]], pa.int32()), pa.array([hashes[a:z].tobytes()]),
+                    pa.array([local.astype(np.uint16 if len(here) < 1 << 16 else np.uint32).tobytes()]),
+                    pa.array([keys[here].tobytes()]), pa.array([sizes[here].astype(np.uint32).tobytes()])],
+                    ["block", "hashes", "owners", "keys", "sizes"])
 
     return docs.select("text").mapInArrow(cut, "block int, hashes binary, owners binary, keys binary, sizes binary")
 
@@ -227,11 +236,14 @@ def _link_block(percent: int):
     return link
 
 
-def similar_sets(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
-    """Links (``left``, ``right``) between set keys that connect all similar, different sets."""
-    spark = docs.sparkSession
-    ship_package(spark)
-    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+def similar_sets(docs: DataFrame, shingles: int, words: int = SHINGLE_WORDS,
+                 percent: int = MIN_PERCENT) -> DataFrame:
+    """Links (``left``, ``right``) between set keys that connect all similar, different sets.
+
+    ``shingles``, the number of shingles of all texts, sets how many blocks the matrix is cut into.
+    """
+    ship_package(docs.sparkSession)
+    blocks = shingles // BLOCK_SHINGLES + 1
     columns = _column_blocks(docs, words, blocks).groupBy("block").applyInArrow(
         _shared_columns(blocks), "part int, keys binary, sizes binary, hashes binary, counts binary")
     found = written(columns.groupBy("part").applyInArrow(
@@ -268,7 +280,7 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     ignored.  The product runs on distinct sets, so copies cost nothing beyond their key.
     """
     sizes = written(_set_sizes(docs, words), "set-sizes")
-    links = similar_sets(docs, words, percent)
+    links = similar_sets(docs, sizes.agg(F.sum("n_shingles")).first()[0] or 0, words, percent)
     groups = connected_components(links, "left", "right")
     lowest = sizes.where("set_key != 0").groupBy("set_key").agg(F.min("doc_id").alias("first"))
     lowest = written(lowest.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
