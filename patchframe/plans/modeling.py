@@ -213,8 +213,8 @@ def random_search(spark: SparkSession, tables_dir: str, search_name: str | None
 
     ``search_name`` names one search; by default every search stored in the
     trial records is resumed.  Each trial to run (see :func:`plan_search`)
-    trains ``executions`` times, and all of a search's models train in the
-    same passes over the data.  A trial's score is its best epoch's
+    trains ``executions`` times.  The models of a search train in the same passes
+    over the data, in groups that one task can hold.  A trial's score is its best epoch's
     validation accuracy per execution, averaged over executions.  Completed
     trials are returned as recorded (``source`` 'recorded') and never trained
     again; the others come back with ``source`` 'trained'.
@@ -250,14 +250,15 @@ def run_search(spark: SparkSession, tables_dir: str, search_name: str, trials_co
         return recorded
     task = _search_task(spark, tables_dir, search_name)
     data = training_data() if training_data else training_set(spark, tables_dir, seed)
-    candidates = {}
+    specs, seeds, history = {}, {}, []
     for index, (trial_id, values) in enumerate(todo):
-        spec = nn.build_spec("cnn_tuned", TASKS[task], **model_options(values))
         for e in range(executions):
-            candidates[f"{trial_id}:{e}"] = {
-                "spec": spec, "params": nn.init_params(spec, seed + 1000 * e + index)}
-    _, history = TR.fit(spark, _task_rows(data, task, "train"), candidates, epochs=epochs, seed=seed,
-                        augment=True, validation=_task_rows(data, task, "val"))
+            specs[f"{trial_id}:{e}"] = nn.build_spec("cnn_tuned", TASKS[task], **model_options(values))
+            seeds[f"{trial_id}:{e}"] = seed + 1000 * e + index
+    for group in TR.candidate_groups(specs, TR.FIT_WEIGHTS):
+        candidates = {key: {"spec": specs[key], "params": nn.init_params(specs[key], seeds[key])} for key in group}
+        history += TR.fit(spark, _task_rows(data, task, "train"), candidates, epochs=epochs, seed=seed,
+                          augment=True, validation=_task_rows(data, task, "val"))[1]
     hist = TR.history_frame(spark, history).select(
         F.split("model", ":")[0].alias("trial_id"), F.split("model", ":")[1].cast("int").alias("execution"),
         "epoch", "val_accuracy")

@@ -151,6 +151,23 @@ def test_training_with_validation_spans_several_batches_per_shard(spark):
         assert abs(several["val_loss"] - one["val_loss"]) < 1e-3 and several["val_accuracy"] is not None
 
 
+def test_many_shards_are_averaged_in_levels(spark, monkeypatch):
+    data = _noise_images(spark, 1500)
+    spec = nn.build_spec("cnn", 1, filters=4, filters_2=4, units=4)
+    models, history = TR.fit(spark, data, {"m": {"spec": spec, "params": nn.init_params(spec, 3)}}, epochs=1, shards=1400)
+    assert TR.shard_tasks(1400) == (700, 2) and history[0]["loss"] > 0
+    # The same shards give the same model, however they are dealt to tasks and averaged.
+    start = {f"m{i}": {"spec": spec, "params": nn.init_params(spec, i)} for i in range(3)}
+    one, first = TR.fit(spark, data, start, epochs=2, shards=12, validation=data.limit(50))
+    monkeypatch.setattr(TR, "SINGLE_SHARD_TASKS", 4)
+    monkeypatch.setattr(TR, "AVERAGED_TASKS", 2)
+    monkeypatch.setattr(TR, "TASK_WEIGHTS", 1)  # every candidate in tasks of its own
+    several, second = TR.fit(spark, data, start, epochs=2, shards=12, validation=data.limit(50))
+    for key, model in one.items():
+        assert all(np.allclose(several[key]["params"][name], a, atol=1e-5) for name, a in model["params"].items())
+    assert [(h["model"], h["epoch"]) for h in sorted(first, key=str)] == [(h["model"], h["epoch"]) for h in sorted(second, key=str)]
+
+
 def test_models_are_built_as_their_trial_was_configured(spark):
     wide = {"filters_1": 48.0, "filters_2": 96.0, "kernel_size": 5.0, "units": 80.0, "dropout": 0.4,
             "learning_rate": 0.002}
