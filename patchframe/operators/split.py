@@ -62,25 +62,29 @@ def split_quotas(strata: DataFrame, fraction, stratum: str = "stratum") -> DataF
     and the leftover keep slots go one each to the largest remainders, ties to
     the smaller stratum value.  Integer arithmetic only: a fraction given as
     0.2 is the exact rational 1/5.
+
+    Strata are dealt to tasks by ranges of (remainder, value).  The sizes of the
+    ranges tell in which one the slots run out, so no task ranks all strata.
     """
-    f = _fraction(fraction)
-    num, den = f.numerator, f.denominator
-    all_rows = Window.partitionBy()
-    totals = strata.select(stratum, "n", F.sum("n").over(all_rows).alias("n_all"))
-    base = totals.selectExpr(
-        stratum, "n", "n_all",
-        f"n_all - (n_all * {num} + {den - 1}) div {den} AS kept_all",
-    ).selectExpr(
-        stratum, "n", "kept_all",
-        "(CAST(n AS DECIMAL(38, 0)) * kept_all) div n_all AS base",
-        "(CAST(n AS DECIMAL(38, 0)) * kept_all) % n_all AS remainder",
-    )
-    leftover = base.withColumn("leftover", F.col("kept_all") - F.sum("base").over(all_rows))
-    order = Window.partitionBy().orderBy(F.col("remainder").desc(), F.col(stratum).asc())
-    ranked = leftover.withColumn("_r", F.row_number().over(order))
-    return ranked.select(
-        stratum, "n",
-        (F.col("base") + F.when(F.col("_r") <= F.col("leftover"), 1).otherwise(0)).alias("keep"))
+    ensure_checkpoint_dir(strata.sparkSession)
+    strata = strata.select(stratum, "n").checkpoint()
+    rows = strata.agg(F.sum("n")).first()[0] or 0
+    held = _fraction(fraction) * rows
+    kept = rows + (-held.numerator) // held.denominator
+    share = F.col("n").cast("decimal(38, 0)") * F.lit(kept).cast("decimal(19, 0)")
+    shares = strata.withColumn("share", share.cast("decimal(38, 0)")).selectExpr(
+        "*", f"share div {max(rows, 1)} AS base", f"share % {max(rows, 1)} AS remainder")
+    order = [F.desc("remainder"), F.asc(stratum)]
+    ranged = shares.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    sizes = sorted(ranged.groupBy("_range").agg(F.count(F.lit(1)), F.sum("base")).collect())
+    slots, last = kept - sum(base for _, _, base in sizes), -1
+    for last, size, _ in sizes:
+        if slots <= size:
+            break
+        slots -= size
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    extra = (F.col("_range") < last) | ((F.col("_range") == last) & (place <= slots))
+    return ranged.select(stratum, "n", (F.col("base") + extra.cast("long")).alias("keep"))
 
 
 def stratified_split(rows: DataFrame, fraction=0.2, stratum: str = "patient_id",
@@ -92,10 +96,8 @@ def stratified_split(rows: DataFrame, fraction=0.2, stratum: str = "patient_id",
     lowest ``md5("<seed>:<tag>:<key>")`` fill the kept quota.  Fails, naming
     the strata, if any stratum has fewer than two rows.
 
-    The quota table has one row per stratum; it is computed by one small
-    window over strata, not over rows.  The check for small strata runs
-    inside the same job (``raise_error`` on the quota table), so building
-    the split triggers no separate pass over the rows.
+    The quota table has one row per stratum.  The check for small strata runs
+    inside the split's own job (``raise_error`` on the quota table).
     """
     strata = rows.groupBy(stratum).agg(F.count(F.lit(1)).alias("n"))
     quotas = split_quotas(strata, fraction, stratum)

@@ -6,6 +6,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from patchframe.operators import split as S
 
@@ -46,6 +47,22 @@ def test_stratified_split_keeps_the_exact_quota_per_stratum(spark):
     assert {r.image_name: r.split for r in out} != {r.image_name: r.split for r in other}
 
 
+def test_leftover_slots_are_dealt_over_many_strata(spark):
+    sizes = {p: 2 + p * p % 5 for p in range(1, 900)}  # many equal remainders
+    strata = spark.createDataFrame(list(sizes.items()), "patient_id long, n long")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        for fraction in (0.2, 0.25, 0.013):
+            kept = S.split_quotas(strata, fraction, "patient_id")
+            assert {r.patient_id: r.keep for r in kept.collect()} == quotas(sizes, fraction)
+            assert kept.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.set(setting, before)
+    assert S.split_quotas(strata.where("false"), 0.2, "patient_id").count() == 0
+
+
 def test_a_stratum_with_one_row_fails_naming_it(spark):
     from pyspark.errors import SparkRuntimeException
     with pytest.raises(SparkRuntimeException, match="fewer than two rows: 99"):
