@@ -129,6 +129,15 @@ def _filtered(data: bytes | None) -> tuple[tuple[int, int, int], list]:
     return (height, width, bpp), parts
 
 
+def is_png(data: bytes | None) -> bool:
+    """Whether :func:`decode_pngs` gives a picture for this file."""
+    try:
+        _filtered(data)
+    except PngError:
+        return False
+    return True
+
+
 def decode_pngs(files: list) -> list:
     """Each file as a ``(height, width, channels)`` uint8 array, or as the :class:`PngError` it raised."""
     pictures: list = []

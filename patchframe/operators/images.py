@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patchframe.functions import pixels as px
-from patchframe.functions.png import PngError, decode_pngs
+from patchframe.functions.png import PngError, decode_pngs, is_png
 
 DECODED = T.StructType([
     T.StructField("path", T.StringType()),
@@ -55,8 +55,8 @@ def _arrow(schema: T.StructType) -> pa.Schema:
     return pa.schema([pa.field(f.name, mapping[type(f.dataType)]) for f in schema.fields])
 
 
-def decode_files(files: DataFrame) -> DataFrame:
-    """Decode every file row; ``error`` holds the reason when a file does not decode.
+def _spread(files: DataFrame) -> DataFrame:
+    """Paths and contents, dealt to as many tasks as there are cores at least.
 
     Decoding is CPU-bound Python, so a listing that scans as fewer tasks
     than the cluster has cores (a small table in one row group) is first
@@ -66,9 +66,25 @@ def decode_files(files: DataFrame) -> DataFrame:
     spark = files.sparkSession
     listing = files.select("path", "content")
     cores = spark.sparkContext.defaultParallelism
-    if listing.rdd.getNumPartitions() < cores:
-        listing = listing.repartition(cores)
-    return listing.mapInArrow(_decode_batches, DECODED)
+    return listing.repartition(cores) if listing.rdd.getNumPartitions() < cores else listing
+
+
+def decode_files(files: DataFrame) -> DataFrame:
+    """Decode every file row; ``error`` holds the reason when a file does not decode."""
+    return _spread(files).mapInArrow(_decode_batches, DECODED)
+
+
+def _name_batches(batches):
+    for batch in batches:
+        good = [path is not None and is_png(content) for path, content in
+                zip(batch.column("path").to_pylist(), batch.column("content").to_pylist())]
+        names = [path.rsplit("/", 1)[-1] for path in batch.column("path").filter(pa.array(good, pa.bool_())).to_pylist()]
+        yield pa.RecordBatch.from_arrays([pa.array(names, pa.string())], names=["image_name"])
+
+
+def decodable_names(files: DataFrame) -> DataFrame:
+    """Names of the files that decode; no pixels leave the task that reads them."""
+    return _spread(files).mapInArrow(_name_batches, "image_name string")
 
 
 def ingest_patches(files: DataFrame) -> tuple[DataFrame, DataFrame]:

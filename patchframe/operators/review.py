@@ -4,33 +4,78 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from patchframe.operators import labels as L
 from patchframe.operators import metrics as M
+from patchframe.session import ensure_checkpoint_dir, ship_package
+
+
+#: Runs that a task compares with as many others, and images it looks at at once; they bound its memory.
+COMPARED_RUNS = 1024
+COMPARED_IMAGES = 1024
+
+AGREEMENT = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.IntegerType())] + [
+    T.StructField(name, T.LongType()) for name in ("images", "both_right", "only_a_right", "only_b_right", "both_wrong")])
+
+
+def _count_agreement(first: int, second: int, size: int):
+    """Compares the ``size`` runs numbered from ``first`` on with those from ``second`` on, image by image.
+
+    The runs of an image are a row of a matrix, so the counts of all pairs are matrix products.
+    """
+    def matrices(runs: pa.Array, start: int) -> tuple[np.ndarray, np.ndarray]:
+        image = np.repeat(np.arange(len(runs)), np.diff(runs.offsets.to_numpy()))
+        number, right = (np.asarray(runs.flatten().field(k).to_numpy(zero_copy_only=False)) for k in (0, 1))
+        own = (number >= start) & (number < start + size)
+        scored, correct = np.zeros((2, len(runs), size), np.float32)
+        scored[image[own], number[own] - start] = 1
+        correct[image[own], number[own] - start] = right[own]
+        return scored, correct
+
+    def run(batches):
+        both, right, a_right, b_right = np.zeros((4, size, size), np.int64)
+        for batch in batches:
+            for at in range(0, batch.num_rows, COMPARED_IMAGES):
+                runs = pa.concat_arrays([batch.column(0).slice(at, COMPARED_IMAGES)])
+                (scored_a, correct_a), (scored_b, correct_b) = matrices(runs, first), matrices(runs, second)
+                for total, left, other in ((both, scored_a, scored_b), (right, correct_a, correct_b),
+                                           (a_right, correct_a, scored_b), (b_right, scored_a, correct_b)):
+                    total += (left.T @ other).astype(np.int64)
+        a, b = np.nonzero(both)
+        a, b = a[a + first < b + second], b[a + first < b + second]
+        counts = [both, right, a_right - right, b_right - right, both - a_right - b_right + right]
+        yield pa.RecordBatch.from_arrays([pa.array((a + first).astype(np.int32)), pa.array((b + second).astype(np.int32)),
+                                          *(pa.array(c[a, b]) for c in counts)], names=AGREEMENT.names)
+    return run
 
 
 def run_comparison(pairs: DataFrame) -> DataFrame:
     """McNemar table of every two runs that scored the same image for a task.
 
-    The runs of an image, each with whether it was right, form a pattern.  Images are
-    counted per pattern first, so pairs of runs are built once per pattern, not per image.
+    Each task adds up one table of counts over its images, whatever patterns of runs they have.
     """
-    right = F.coalesce(F.col("prediction") == F.col("truth"), F.lit(False))
-    patterns = (pairs.groupBy("task", "image_name")
-                .agg(F.sort_array(F.collect_list(F.struct("run_id", right.alias("right")))).alias("runs"))
-                .groupBy("task", "runs").agg(F.count(F.lit(1)).alias("n")))
-    firsts = patterns.select("task", "n", "runs", F.posexplode("runs").alias("at", "a"))
-    both = firsts.select("task", "n", "a", F.explode(F.expr("slice(runs, at + 2, size(runs))")).alias("b"))
-    a, b = F.col("a.right"), F.col("b.right")
-
-    def images(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("n")).otherwise(0))
-
-    return both.groupBy("task", F.col("a.run_id").alias("run_a"), F.col("b.run_id").alias("run_b")).agg(
-        F.sum("n").alias("images"), images(a & b).alias("both_right"), images(a & ~b).alias("only_a_right"),
-        images(~a & b).alias("only_b_right"), images(~a & ~b).alias("both_wrong"))
+    spark = pairs.sparkSession
+    ensure_checkpoint_dir(spark)
+    ship_package(spark)
+    right = F.coalesce(F.col("prediction") == F.col("truth"), F.lit(False)).alias("right")
+    pairs = pairs.select("task", "run_id", "image_name", right).checkpoint()
+    runs = sorted(map(tuple, pairs.select("task", "run_id").distinct().collect()))
+    numbers = spark.createDataFrame([(*run, i) for i, run in enumerate(runs)], "task string, run_id string, number int")
+    images = pairs.join(numbers, ["task", "run_id"]).groupBy("task", "image_name").agg(
+        F.collect_list(F.struct("number", "right")).alias("runs")).select("runs")
+    size = max(min(COMPARED_RUNS, len(runs)), 1)
+    starts = range(0, max(len(runs), 1), size)
+    tables = reduce(DataFrame.unionByName, [images.mapInArrow(_count_agreement(a, b, size), AGREEMENT)
+                                            for a in starts for b in starts if a <= b])
+    sums = tables.groupBy("a", "b").agg(*[F.sum(name).alias(name) for name in AGREEMENT.names[2:]])
+    first = numbers.select("task", F.col("run_id").alias("run_a"), F.col("number").alias("a"))
+    second = numbers.select(F.col("run_id").alias("run_b"), F.col("number").alias("b"))
+    return sums.join(first, "a").join(second, "b").select("task", "run_a", "run_b", *AGREEMENT.names[2:])
 
 
 def recall_thresholds(pairs: DataFrame, recall: float = 0.95) -> DataFrame:

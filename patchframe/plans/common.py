@@ -53,7 +53,7 @@ def labelled_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     decodable names, so no pixel bytes are shuffled for jobs that only need
     names and labels (splits, samples).
     """
-    names = pixels(spark, tables_dir).select("image_name")
+    names = I.decodable_names(table(spark, tables_dir, "patch_files"))
     return L.main_labels(labels(spark, tables_dir)).join(names, "image_name", "left_semi")
 
 

@@ -7,7 +7,7 @@ from conftest import assert_same_rows, duckdb_rows, tables_dir
 from pyspark.sql import functions as F
 
 from patchframe.operators import review as RV
-from patchframe.plans import review, splits
+from patchframe.plans import common, review, splits
 from patchframe.plans.common import CURRENT_LABELS_SQL
 
 
@@ -52,3 +52,12 @@ def test_split_reports_cover_all_images(spark):
     retrain = {r.split: r for r in splits.test_rows_in_retrain(spark, folder).collect()}
     assert {s: retrain[s].images for s in summary} == {s: n for s, (n, _) in summary.items()}
     assert retrain["extra"].images > 0 and abs(sum(r.share for r in retrain.values()) - 1) < 1e-9
+
+
+def test_runs_are_compared_alike_in_one_table_and_in_several(spark, monkeypatch):
+    pairs = common.pairs(spark, tables_dir("odd"))
+    one = RV.run_comparison(pairs).collect()
+    monkeypatch.setattr(RV, "COMPARED_RUNS", 3)
+    monkeypatch.setattr(RV, "COMPARED_IMAGES", 7)
+    assert one and sorted(RV.run_comparison(pairs).collect()) == sorted(one)
+    assert RV.run_comparison(pairs.where("false")).count() == 0

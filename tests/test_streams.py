@@ -65,3 +65,14 @@ def test_patient_screening_counts_every_file_once_across_restarts(spark, tmp_pat
         cancer = scored[patient, "dense_is_cancerous"]
         assert (row.images, row.cancerous) == (cancer.n, cancer.positive)
         assert row.fibroblast + row.inflammatory + row.epithelial + row.others == row.images
+
+
+def test_live_evaluation_survives_restarts(spark, tmp_path):
+    folder = tables_dir("odd")
+    target, parts = _stage(tmp_path, folder, "score_log", 3)
+    os.symlink(os.path.join(folder, "cell_labels.parquet"), tmp_path / "cell_labels.parquet")
+    for i, part in enumerate(parts):
+        pq.write_table(part, target / f"part-{i}.parquet")
+        current = streams.live_evaluation(spark, str(tmp_path), state_dir=str(tmp_path / "state"))
+    from conftest import duckdb_rows
+    assert_same_rows(current.collect(), duckdb_rows(folder, streams.LIVE_EVALUATION_STREAM_SQL))

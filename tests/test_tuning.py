@@ -85,3 +85,9 @@ def test_draws_from_a_very_large_grid_are_distinct(spark):
     rows = TU.search_candidates(spark, space, k=20_000).collect()
     assert len({_key(r.hp_values) for r in rows}) == 20_000
     assert all(1 <= v <= 30 for r in rows for v in r.hp_values.values())
+
+
+def test_candidates_of_a_space_beyond_64_bits(spark):
+    space = [{"class_name": "Choice", "name": f"p{i}", "values": list(range(100))} for i in range(12)]
+    rows = TU.search_candidates(spark, space, 20).collect()
+    assert len({tuple(sorted(r.hp_values.items())) for r in rows}) == 20
