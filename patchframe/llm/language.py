@@ -18,13 +18,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from patchframe.llm.flat import (LOWER, SpanCache, hash_spans, map_texts, offsets_of, ranges, text_chunks,
+from patchframe.llm.flat import (LOWER, SPACE, SpanCache, hash_spans, map_texts, mix, offsets_of, ranges, text_chunks,
                                  word_spans)
 from patchframe.session import ship_package
 
-#: Longest piece used, in bytes, and longest part of a word scored at once.
-PIECE_BYTES = 7
-WORD_BYTES = 24
+#: A run of more bytes without white space is scored in parts of this length.
+PART_BYTES = 4096
+
+#: Bytes after which the sums over segmentations are scaled, so that they stay within a double.
+SCALED_BYTES = 32
 
 #: Labelled texts per language that the piece probabilities are learned from, on average.
 TEXTS_PER_LANGUAGE = 3000
@@ -46,68 +48,96 @@ def default_pieces() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
+def _next_key(key: np.ndarray, byte: np.ndarray) -> np.ndarray:
+    """The key of a byte string from that of all but its last byte; different strings have different keys."""
+    return mix(key * np.uint64(257) + byte + np.uint64(1))
+
+
 @lru_cache(maxsize=2)
-def load_pieces(path: str) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each piece length, the pieces as sorted integers, and their numbers."""
+def load_pieces(path: str) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each piece length, the sorted keys of the pieces, and their numbers.
+
+    A piece may begin with a space, which stands before a word, and has no other white space.
+    """
     with open(path, "rb") as file:
         pieces = {base64.b64decode(line.split()[0]).lower() for line in file if line.strip()}
-    pieces = sorted({p for p in pieces if len(p) <= PIECE_BYTES} | {bytes([b]) for b in range(256)})
-    out = []
-    for length in range(1, PIECE_BYTES + 1):
-        keys = {int.from_bytes(p, "big"): i for i, p in enumerate(pieces) if len(p) == length}
-        order = sorted(keys)
-        out.append((np.array(order, np.uint64), np.array([keys[k] for k in order], np.int64)))
+    pieces = sorted({p for p in pieces if not SPACE[np.frombuffer(p[1:], np.uint8)].any()} | {bytes([b]) for b in range(256)})
+    lengths, out = np.array([len(p) for p in pieces]), {}
+    for length in np.unique(lengths).tolist():
+        numbers = np.flatnonzero(lengths == length)
+        data = np.frombuffer(b"".join(pieces[i] for i in numbers), np.uint8).reshape(-1, length)
+        keys = np.zeros(len(numbers), np.uint64)
+        for byte in data.T:
+            keys = _next_key(keys, byte)
+        order = np.argsort(keys)
+        out[length] = keys[order], numbers[order]
     return out
 
 
+def piece_count(pieces: dict) -> int:
+    return sum(len(keys) for keys, _ in pieces.values())
+
+
 def _word_parts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of words, long ones cut into parts, and each text's first part."""
+    """Starts and ends of words, very long ones cut into parts, and each text's first part."""
     starts, ends, first = word_spans(data, offsets)
-    if len(starts) and int((ends - starts).max()) > WORD_BYTES:
-        parts = (ends - starts - 1) // WORD_BYTES + 1
+    if len(starts) and int((ends - starts).max()) > PART_BYTES:
+        parts = (ends - starts - 1) // PART_BYTES + 1
         before = offsets_of(parts)
-        starts = np.repeat(starts, parts) + (np.arange(before[-1]) - np.repeat(before[:-1], parts)) * WORD_BYTES
-        ends = np.minimum(starts + WORD_BYTES, np.repeat(ends, parts))
+        starts = np.repeat(starts, parts) + (np.arange(before[-1]) - np.repeat(before[:-1], parts)) * PART_BYTES
+        ends = np.minimum(starts + PART_BYTES, np.repeat(ends, parts))
         first = before[first]
     return starts, ends, first
 
 
-def _matches(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, pieces, none: int):
-    """The words as byte rows behind a space, and which piece begins at each byte, by piece length."""
+def _like_sized(lengths: np.ndarray) -> list[np.ndarray]:
+    """Positions of the words in groups that differ in length by less than a factor of two, longest first."""
+    sizes = np.frexp(lengths)[1]
+    return [own[np.argsort(-lengths[own], kind="stable")] for own in (np.flatnonzero(sizes == k) for k in np.unique(sizes))]
+
+
+def _matches(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, pieces: dict, none: int) -> dict[int, np.ndarray]:
+    """Which piece begins at each byte of each word, from the space before it on, by piece length."""
     width = int(lengths.max()) + 1
-    rows = np.zeros((len(starts), width), np.uint64)
+    rows = np.zeros((len(starts), width), np.uint8)
     rows[:, 0] = 0x20
     row = np.repeat(np.arange(len(starts)), lengths)
     flat = ranges(starts, lengths)
     rows[row, flat - starts[row] + 1] = data[flat]
-    key, found = np.zeros_like(rows), []
-    for length, (keys, numbers) in enumerate(pieces, 1):
-        if length > width:
-            break
-        key = (key[:, : width - length + 1] << np.uint64(8)) | rows[:, length - 1:]
-        at = np.minimum(np.searchsorted(keys, key), max(len(keys) - 1, 0))
-        inside = np.arange(key.shape[1]) + length <= lengths[:, None] + 1
-        found.append(np.where(inside & (keys[at] == key), numbers[at], none) if len(keys)
-                     else np.full(key.shape, none))
+    key, found = np.zeros(rows.shape, np.uint64), {}
+    for length in range(1, min(max(pieces), width) + 1):
+        key = _next_key(key[:, : width - length + 1], rows[:, length - 1:])
+        if length in pieces:
+            keys, numbers = pieces[length]
+            at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+            inside = np.arange(key.shape[1]) + length <= lengths[:, None] + 1
+            piece = np.where(inside & (keys[at] == key), numbers[at], none)
+            if (piece != none).any():
+                found[length] = piece
     return found
 
 
 def word_scores(data, starts, ends, model: LanguageModel) -> np.ndarray:
     """Log-probability of each word in each language, over all its segmentations."""
     pieces, table = load_pieces(model.vocabulary), model.probabilities
-    lengths = ends - starts
-    order = np.argsort(-lengths, kind="stable")
-    lengths = lengths[order]
-    found = _matches(data, starts[order], lengths, pieces, len(table) - 1)
-    longest = int(lengths[0]) + 1
-    total = np.zeros((longest + 1, len(starts), table.shape[1]))
-    total[0] = 1
-    for end in range(1, longest + 1):
-        active = int(np.searchsorted(-lengths, -(end - 1), side="right"))  # words that reach this byte
-        for length in range(1, min(len(found), end) + 1):
-            total[end, :active] += total[end - length, :active] * table[found[length - 1][:active, end - length]]
     out = np.empty((len(starts), table.shape[1]))
-    out[order] = np.log(total[lengths + 1, np.arange(len(starts))])
+    for own in _like_sized(ends - starts):
+        lengths = (ends - starts)[own]
+        found = _matches(data, starts[own], lengths, pieces, len(table) - 1)
+        longest, reach = int(lengths[0]) + 1, max(found)
+        total = np.zeros((longest + 1, len(own), table.shape[1]))
+        scale = np.zeros((len(own), table.shape[1]))
+        total[0] = 1
+        for end in range(1, longest + 1):
+            active = int(np.searchsorted(-lengths, -(end - 1), side="right"))  # words that reach this byte
+            for length, piece in found.items():
+                if length <= end:
+                    total[end, :active] += total[end - length, :active] * table[piece[:active, end - length]]
+            if end % SCALED_BYTES == 0:
+                size = total[end, :active].copy()
+                scale[:active] += np.log(size)
+                total[max(end - reach, 0): end + 1, :active] /= size
+        out[own] = np.log(total[lengths + 1, np.arange(len(own))]) + scale
     return out
 
 
@@ -134,7 +164,7 @@ def learn_languages(docs: DataFrame, vocabulary: str | None = None,
 
     def count(batches):
         pieces = load_pieces(path)
-        none = sum(len(k) for k, _ in pieces)
+        none = piece_count(pieces)
         for batch in batches:
             names = batch.column(0).to_pylist()
             for first, _, data, offsets in text_chunks(batch.column(1)):
@@ -148,8 +178,10 @@ def learn_languages(docs: DataFrame, vocabulary: str | None = None,
                     _, where, counts = np.unique(hash_spans(data, starts[words], ends[words]),
                                                  return_index=True, return_counts=True)
                     one, total = words[where], np.zeros(none + 1)
-                    for found in _matches(data, starts[one], ends[one] - starts[one], pieces, none):
-                        total += np.bincount(found.ravel(), np.repeat(counts, found.shape[1]), minlength=none + 1)
+                    for like in _like_sized(ends[one] - starts[one]):
+                        alike = one[like]
+                        for found in _matches(data, starts[alike], (ends - starts)[alike], pieces, none).values():
+                            total += np.bincount(found.ravel(), np.repeat(counts[like], found.shape[1]), minlength=none + 1)
                     seen = np.flatnonzero(total[:-1])
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([lang] * len(seen)), pa.array(seen), pa.array(total[seen])], ["lang", "piece", "n"])
@@ -157,7 +189,7 @@ def learn_languages(docs: DataFrame, vocabulary: str | None = None,
     counts = (sample.mapInArrow(count, "lang string, piece long, n double")
               .groupBy("lang", "piece").agg(F.sum("n").alias("n")).toArrow())  # at most languages x pieces rows
     languages = sorted(set(counts["lang"].to_pylist()))
-    pieces = sum(len(k) for k, _ in load_pieces(path))
+    pieces = piece_count(load_pieces(path))
     table = np.full((pieces, len(languages)), 0.5)
     if languages:
         column = np.array([languages.index(x) for x in counts["lang"].to_pylist()])
@@ -172,7 +204,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str]) -
     Returns the ``keep`` columns, ``lang_pred`` and ``score``, the predicted language's
     share of the text's probability.  A text that is null or has no letter is
     ``und`` with score 0, as is any text if the model has no language.  Ties go to the
-    language that sorts first; repeated rows get the same answer.
+    language that sorts first; repeated rows get the same answer.  Words are summed over all
+    segmentations however long they are, except that runs of more than ``PART_BYTES`` bytes
+    without white space are scored in parts, one after the other.
     """
     model_of = docs.sparkSession.sparkContext.broadcast(model)
     lettered = "text has letters"

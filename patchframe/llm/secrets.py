@@ -3,12 +3,13 @@
 Fixed patterns find assignments, access keys and long hexadecimal strings.  Other strings
 that look like credentials are only judged with the whole corpus in view: one that stands
 in few repositories of one or two owners is taken for a live secret, one that many owners
-or many repositories copy is an example.
+or many repositories copy is an example.  Both are reported, each under its own kind.
 All work is done by built-in SQL functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,7 +36,7 @@ FIXED_KINDS = (
 
 #: Looks like a credential: a long unbroken string with capitals, small letters and digits.
 CREDENTIAL = Kind(
-    "owned", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])"
+    "credential", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])"
     r"[A-Za-z0-9+/_-]{20,}", 0, 20)
 
 #: A credential found with more owners, or in more repositories, is an example that people
@@ -46,7 +47,32 @@ MAX_REPOSITORIES = 10
 #: What a redacted secret is replaced by.
 REDACTED = "[secret]"
 
-_SPAN = "array<struct<start:int,rank:int,kind:string,end:int,value:string>>"
+#: Kinds of credentials: those that look live, and those that look like copied examples.
+LIVE, EXAMPLE = "live", "example"
+
+#: Numbers added up together; keeps the sums of many from being copied again and again.
+BLOCK = 256
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _sums(numbers: Column) -> Column:
+    """The sums of the first none, one, two... of a short array."""
+    return F.aggregate(numbers, F.array(F.lit(0).cast("bigint")),
+                       lambda found, n: F.array_append(found, F.element_at(found, -1) + n))
+
+
+def running_totals(numbers: Column) -> Column:
+    """The sums of the first one, two, three... of an array of whole numbers, for arrays of any length."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size(numbers) - 1, F.lit(0)), F.lit(BLOCK))
+    blocks = F.transform(starts, lambda at: _sums(F.slice(numbers, at + 1, F.lit(BLOCK))))
+    return _with(blocks, lambda own: _with(
+        _sums(F.transform(own, lambda block: F.element_at(block, -1))), lambda before: F.flatten(F.transform(
+            own, lambda block, i: _with(before[i], lambda add: F.transform(
+                F.slice(block, F.lit(2), F.size(block)), lambda n: n + add))))))
 
 
 def find_spans(text: Column, kind: Kind, rank: int) -> Column:
@@ -55,24 +81,19 @@ def find_spans(text: Column, kind: Kind, rank: int) -> Column:
     The text between matches and the matches themselves alternate, so a running sum of
     their lengths gives every start.  Matches that are too short are dropped afterwards.
     """
-    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    measured = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(kind.group))
-    between = F.split(text, kind.pattern, -1)
-    parts = F.arrays_zip(between.alias("gap"), matches.alias("match"), measured.alias("measured"))
-    empty = F.array().cast(_SPAN)
-    start = F.struct(F.lit(0).alias("at"), empty.alias("found"))
-
-    def step(state: Column, part: Column) -> Column:
-        begin = state["at"] + F.length(part["gap"])
-        end = begin + F.coalesce(F.length(part["match"]), F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"),
-                        end.alias("end"), part["match"].alias("value"))
-        keep = F.coalesce(F.length(part["measured"]) >= kind.least, F.lit(False))
-        return F.struct(end.alias("at"), F.when(keep, F.concat(state["found"], F.array(span)))
-                        .otherwise(state["found"]).cast(_SPAN).alias("found"))
-
-    found = F.aggregate(parts, start, step, lambda state: state["found"])
-    return F.when(text.rlike(kind.pattern), found).otherwise(empty)
+    def spans(matches: Column) -> Column:
+        between = F.slice(F.split(text, kind.pattern, -1), F.lit(1), F.size(matches))
+        sizes = F.zip_with(between, matches, lambda gap, match: (F.length(gap) + F.length(match)).cast("bigint"))
+        measured = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(kind.group))
+        parts = F.arrays_zip(matches.alias("match"), measured.alias("measured"),
+                             _with(sizes, running_totals).alias("end"))
+        kept = F.filter(parts, lambda part: F.length(part["measured"]) >= kind.least)
+        return F.transform(kept, lambda part: F.struct(
+            (part["end"] - F.length(part["match"])).cast("int").alias("start"), F.lit(rank).alias("rank"),
+            F.lit(kind.name).alias("kind"), part["end"].cast("int").alias("end"), part["match"].alias("value")))
+
+    found = _with(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), spans)
+    return F.when(text.rlike(kind.pattern), found).otherwise(F.array())
 
 
 def _listed(spans: Column) -> Column:
@@ -85,11 +106,12 @@ def scan_secrets(docs: DataFrame, keep: list[str], owner: str = "source", reposi
     """Find the secrets of every whole ``text``.
 
     Returns the ``keep`` columns, ``fixed`` (spans of the fixed patterns) and ``spans``
-    (those and credentials that at most ``max_owners`` owners use, in at most
-    ``max_repositories`` of their repositories), both ordered by start and then kind.  A
-    credential that overlaps a fixed span is not reported again.  Owners and repositories
-    are counted over the whole corpus, per hash of the credential; all rows without an owner
-    count as one.  A null text has no spans; repeated rows have the same ones.
+    (those and all credentials), both ordered by start and then kind.  A credential is
+    ``live`` if at most ``max_owners`` owners use it, in at most ``max_repositories`` of
+    their repositories, else an ``example``.  One that overlaps a fixed span is not
+    reported again.  Owners and repositories are counted over the whole corpus, per hash of
+    the credential; all rows without an owner count as one.  A null text has no spans;
+    repeated rows have the same ones.  Texts may be long and hold any number of matches.
     """
     text = F.coalesce("text", F.lit(""))
     fixed = F.array_sort(F.concat(*(find_spans(text, kind, i) for i, kind in enumerate(FIXED_KINDS))))
@@ -112,9 +134,10 @@ def scan_secrets(docs: DataFrame, keep: list[str], owner: str = "source", reposi
               .groupBy("hash", "owner").agg(F.count("*").alias("repositories"))
               .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
     few = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
-    live = uses.join(spread.where(few), "hash").groupBy("row").agg(F.collect_list("span").alias("owned"))
-    spans = F.array_sort(F.concat("fixed", F.coalesce("owned", F.array().cast(_SPAN))))
-    return found.join(live, "row", "left").select(
+    judged = F.col("span").withField("kind", F.when(few, LIVE).otherwise(EXAMPLE))
+    owned = uses.join(spread, "hash").groupBy("row").agg(F.collect_list(judged).alias("owned"))
+    spans = F.when(F.col("owned").isNull(), F.col("fixed")).otherwise(F.array_sort(F.concat("fixed", "owned")))
+    return found.join(owned, "row", "left").select(
         *(F.col(v).alias(k) for k, v in columns.items()), "fixed", spans.alias("spans"))
 
 
