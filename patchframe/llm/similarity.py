@@ -24,8 +24,9 @@ from patchframe.session import ship_package
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 
-#: Shingles of one block of rows or columns in the matrix product; bounds the memory of a task.
+#: Shingles of one block of rows in the matrix product, and of one block of columns; they bound the memory of a task.
 BLOCK_SHINGLES = 1_000_000
+COLUMN_SHINGLES = 2_000_000
 
 _TOP = np.uint64(32)
 
@@ -71,6 +72,23 @@ def _set_sizes(docs: DataFrame, words: int) -> DataFrame:
     return map_texts(docs, "text", ["doc_id"], fields, kernel)
 
 
+def _packed_steps(values: np.ndarray) -> bytes:
+    """Ascending numbers as their steps, in as few bytes each as the largest step needs."""
+    steps = np.diff(values)
+    width = max(1, (int(steps.max(initial=0)).bit_length() + 7) // 8)
+    return values[:1].tobytes() + steps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def _unpacked_steps(data: bytes, count: int) -> np.ndarray:
+    """The numbers of :func:`_packed_steps`."""
+    values = np.zeros((count, 8), np.uint8)
+    values[0] = np.frombuffer(data, np.uint8, 8)
+    if count > 1:
+        steps = np.frombuffer(data, np.uint8, offset=8).reshape(count - 1, -1)
+        values[1:, : steps.shape[1]] = steps
+    return np.cumsum(values.view("<u8").ravel(), dtype=np.uint64)
+
+
 def _column_blocks(docs: DataFrame, words: int, blocks: int) -> DataFrame:
     """The incidence matrix cut into ``blocks`` ranges of shingle hashes.
 
@@ -90,7 +108,7 @@ def _column_blocks(docs: DataFrame, words: int, blocks: int) -> DataFrame:
                 sizes = at[where + 1] - at[where]
                 waiting.append((keys, sizes, hashes[ranges(at[where], sizes)]))
                 held += len(waiting[-1][2])
-                if held >= BLOCK_SHINGLES:
+                if held >= COLUMN_SHINGLES:
                     yield [np.concatenate(part) for part in zip(*waiting)]
                     waiting, held = [], 0
         if held:
@@ -106,8 +124,8 @@ def _column_blocks(docs: DataFrame, words: int, blocks: int) -> DataFrame:
             for a, z in zip(begins, np.r_[begins[1:], len(block)]):
                 here, local = np.unique(owner[a:z], return_inverse=True)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([block[a]], pa.int32()), pa.array([hashes[a:z].tobytes()]),
-                    pa.array([local.astype(np.uint16 if len(here) < 1 << 16 else np.uint32).tobytes()]),
+                    pa.array([block[a]], pa.int32()), pa.array([_packed_steps(hashes[a:z])]),
+                    pa.array([local.astype(np.uint16 if len(here) <= 1 << 16 else np.uint32).tobytes()]),
                     pa.array([keys[here].tobytes()]), pa.array([sizes[here].astype(np.uint32).tobytes()])],
                     ["block", "hashes", "owners", "keys", "sizes"])
 
@@ -122,19 +140,17 @@ def _shared_columns(rows: int):
     """For one block of columns: the entries whose shingle is in two sets or more.
 
     Returns them packed by ranges of set keys, each with the number of sets that share
-    its shingle.
+    its shingle (numbers above 65,535 count alike).
     """
     def share(table: pa.Table) -> pa.Table:
-        hashes = _joined(table["hashes"], np.uint64)
-        keys, sizes, owners, before = [], [], [], 0
-        for own, key, size, n in zip(table["owners"].to_pylist(), table["keys"].to_pylist(), table["sizes"].to_pylist(),
-                                     table["hashes"].to_pylist()):
-            kind = np.uint16 if len(own) * 4 == len(n) else np.uint32
-            owners.append(np.frombuffer(own, kind).astype(np.int64) + before)
+        hashes, keys, sizes, owners, before = [], [], [], [], 0
+        for own, key, size, steps in zip(*(table[c].to_pylist() for c in ("owners", "keys", "sizes", "hashes"))):
             keys.append(np.frombuffer(key, np.uint64))
             sizes.append(np.frombuffer(size, np.uint32))
+            owners.append(np.frombuffer(own, np.uint16 if len(keys[-1]) <= 1 << 16 else np.uint32).astype(np.int64) + before)
+            hashes.append(_unpacked_steps(steps, len(owners[-1])))
             before += len(keys[-1])
-        keys, sizes, owners = np.concatenate(keys), np.concatenate(sizes), np.concatenate(owners)
+        hashes, keys, sizes, owners = (np.concatenate(part) for part in (hashes, keys, sizes, owners))
         order = np.argsort(hashes, kind="stable")
         hashes, owners = hashes[order], owners[order]
         begins = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
@@ -160,8 +176,7 @@ def _shared_columns(rows: int):
             "keys": pa.array([key[a:z].tobytes() for _, a, z in out], pa.binary()),
             "sizes": pa.array([size[a:z].astype(np.uint32).tobytes() for _, a, z in out], pa.binary()),
             "hashes": pa.array([hashes[a:z].tobytes() for _, a, z in out], pa.binary()),
-            "counts": pa.array([np.minimum(many[a:z], 0xFFFFFFFF).astype(np.uint32).tobytes() for _, a, z in out],
-                               pa.binary())})
+            "counts": pa.array([np.minimum(many[a:z], 0xFFFF).astype(np.uint16).tobytes() for _, a, z in out], pa.binary())})
     return share
 
 
@@ -173,7 +188,7 @@ def _candidates(percent: int):
     """
     def select(table: pa.Table) -> pa.Table:
         key, size = _joined(table["keys"], np.uint64), _joined(table["sizes"], np.uint32).astype(np.int64)
-        hashes, many = _joined(table["hashes"], np.uint64), _joined(table["counts"], np.uint32)
+        hashes, many = _joined(table["hashes"], np.uint64), _joined(table["counts"], np.uint16)
         order = np.lexsort((hashes, many, key))
         key, size, hashes = key[order], size[order], hashes[order]
         begins = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][: len(key)])
@@ -243,7 +258,7 @@ def similar_sets(docs: DataFrame, shingles: int, words: int = SHINGLE_WORDS,
     ``shingles``, the number of shingles of all texts, sets how many blocks the matrix is cut into.
     """
     ship_package(docs.sparkSession)
-    blocks = shingles // BLOCK_SHINGLES + 1
+    blocks = shingles // COLUMN_SHINGLES + 1
     columns = _column_blocks(docs, words, blocks).groupBy("block").applyInArrow(
         _shared_columns(blocks), "part int, keys binary, sizes binary, hashes binary, counts binary")
     found = written(columns.groupBy("part").applyInArrow(
