@@ -26,7 +26,7 @@ MIN_PERCENT = 80
 
 #: Shingles of one block of rows in the matrix product, and of one block of columns; they bound the memory of a task.
 BLOCK_SHINGLES = 1_000_000
-COLUMN_SHINGLES = 2_000_000
+COLUMN_SHINGLES = 3_000_000
 
 _TOP = np.uint64(32)
 
@@ -72,6 +72,11 @@ def _set_sizes(docs: DataFrame, words: int) -> DataFrame:
     return map_texts(docs, "text", ["doc_id"], fields, kernel)
 
 
+def _packed_numbers(values: np.ndarray) -> bytes:
+    """Numbers in two bytes each where all fit, else in four."""
+    return values.astype(np.uint16 if values.max() < 1 << 16 else np.uint32).tobytes()
+
+
 def _packed_steps(values: np.ndarray) -> bytes:
     """Ascending numbers as their steps, in as few bytes each as the largest step needs."""
     steps = np.diff(values)
@@ -125,8 +130,8 @@ def _column_blocks(docs: DataFrame, words: int, blocks: int) -> DataFrame:
                 here, local = np.unique(owner[a:z], return_inverse=True)
                 yield pa.RecordBatch.from_arrays([
                     pa.array([block[a]], pa.int32()), pa.array([_packed_steps(hashes[a:z])]),
-                    pa.array([local.astype(np.uint16 if len(here) <= 1 << 16 else np.uint32).tobytes()]),
-                    pa.array([keys[here].tobytes()]), pa.array([sizes[here].astype(np.uint32).tobytes()])],
+                    pa.array([_packed_numbers(local)]),
+                    pa.array([keys[here].tobytes()]), pa.array([_packed_numbers(sizes[here])])],
                     ["block", "hashes", "owners", "keys", "sizes"])
 
     return docs.select("text").mapInArrow(cut, "block int, hashes binary, owners binary, keys binary, sizes binary")
@@ -146,7 +151,7 @@ def _shared_columns(rows: int):
         hashes, keys, sizes, owners, before = [], [], [], [], 0
         for own, key, size, steps in zip(*(table[c].to_pylist() for c in ("owners", "keys", "sizes", "hashes"))):
             keys.append(np.frombuffer(key, np.uint64))
-            sizes.append(np.frombuffer(size, np.uint32))
+            sizes.append(np.frombuffer(size, np.uint16 if len(size) == 2 * len(keys[-1]) else np.uint32))
             owners.append(np.frombuffer(own, np.uint16 if len(keys[-1]) <= 1 << 16 else np.uint32).astype(np.int64) + before)
             hashes.append(_unpacked_steps(steps, len(owners[-1])))
             before += len(keys[-1])
