@@ -64,7 +64,7 @@ def load_pieces(path: str) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     pieces = sorted({p for p in pieces if not SPACE[np.frombuffer(p[1:], np.uint8)].any()} | {bytes([b]) for b in range(256)})
     lengths, out = np.array([len(p) for p in pieces]), {}
     for length in np.unique(lengths).tolist():
-        numbers = np.flatnonzero(lengths == length)
+        numbers = np.flatnonzero(lengths == length).astype(np.int32)
         data = np.frombuffer(b"".join(pieces[i] for i in numbers), np.uint8).reshape(-1, length)
         keys = np.zeros(len(numbers), np.uint64)
         for byte in data.T:
@@ -111,7 +111,7 @@ def _matches(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, pieces:
             keys, numbers = pieces[length]
             at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
             inside = np.arange(key.shape[1]) + length <= lengths[:, None] + 1
-            piece = np.where(inside & (keys[at] == key), numbers[at], none)
+            piece = np.where(inside & (keys[at] == key), numbers[at], np.int32(none))
             if (piece != none).any():
                 found[length] = piece
     return found

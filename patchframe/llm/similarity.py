@@ -77,6 +77,11 @@ def _packed_numbers(values: np.ndarray) -> bytes:
     return values.astype(np.uint16 if values.max() < 1 << 16 else np.uint32).tobytes()
 
 
+def _read_numbers(data: pa.Buffer, kind, count: int) -> np.ndarray:
+    """The ``count`` numbers of :func:`_packed_numbers`."""
+    return np.frombuffer(data, np.uint16 if len(data) == 2 * count else np.uint32).astype(kind)
+
+
 def _packed_steps(values: np.ndarray) -> bytes:
     """Ascending numbers as their steps, in as few bytes each as the largest step needs."""
     steps = np.diff(values)
@@ -84,7 +89,7 @@ def _packed_steps(values: np.ndarray) -> bytes:
     return values[:1].tobytes() + steps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
 
 
-def _unpacked_steps(data: bytes, count: int) -> np.ndarray:
+def _unpacked_steps(data: pa.Buffer, count: int) -> np.ndarray:
     """The numbers of :func:`_packed_steps`."""
     values = np.zeros((count, 8), np.uint8)
     values[0] = np.frombuffer(data, np.uint8, 8)
@@ -113,7 +118,7 @@ def _column_blocks(docs: DataFrame, words: int, blocks: int) -> DataFrame:
                 sizes = at[where + 1] - at[where]
                 waiting.append((keys, sizes, hashes[ranges(at[where], sizes)]))
                 held += len(waiting[-1][2])
-                if held >= COLUMN_SHINGLES:
+                if held >= BLOCK_SHINGLES:
                     yield [np.concatenate(part) for part in zip(*waiting)]
                     waiting, held = [], 0
         if held:
@@ -149,18 +154,20 @@ def _shared_columns(rows: int):
     """
     def share(table: pa.Table) -> pa.Table:
         hashes, keys, sizes, owners, before = [], [], [], [], 0
-        for own, key, size, steps in zip(*(table[c].to_pylist() for c in ("owners", "keys", "sizes", "hashes"))):
-            keys.append(np.frombuffer(key, np.uint64))
-            sizes.append(np.frombuffer(size, np.uint16 if len(size) == 2 * len(keys[-1]) else np.uint32))
-            owners.append(np.frombuffer(own, np.uint16 if len(keys[-1]) <= 1 << 16 else np.uint32).astype(np.int64) + before)
-            hashes.append(_unpacked_steps(steps, len(owners[-1])))
+        for own, key, size, steps in zip(*(table[c] for c in ("owners", "keys", "sizes", "hashes"))):
+            keys.append(np.frombuffer(key.as_buffer(), np.uint64))
+            sizes.append(_read_numbers(size.as_buffer(), np.uint32, len(keys[-1])))
+            count = len(own.as_buffer()) // (2 if len(keys[-1]) <= 1 << 16 else 4)
+            owners.append(_read_numbers(own.as_buffer(), np.int32, count) + np.int32(before))
+            hashes.append(_unpacked_steps(steps.as_buffer(), count))
             before += len(keys[-1])
         hashes, keys, sizes, owners = (np.concatenate(part) for part in (hashes, keys, sizes, owners))
         order = np.argsort(hashes, kind="stable")
         hashes, owners = hashes[order], owners[order]
-        begins = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
-        many = np.repeat(np.diff(np.r_[begins, len(hashes)]), np.diff(np.r_[begins, len(hashes)]))
-        hashes, owners, many = hashes[many > 1], owners[many > 1], many[many > 1]
+        del order
+        again = hashes[1:] == hashes[:-1]
+        shared = np.r_[again, False] | np.r_[False, again]
+        hashes, owners = hashes[shared], owners[shared]
         # the same set sent by several tasks is one set
         order = np.lexsort((keys[owners], hashes))
         hashes, owners = hashes[order], owners[order]
