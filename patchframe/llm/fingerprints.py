@@ -17,6 +17,9 @@ from patchframe.llm.components import written
 #: it has at most (distinct terms of an average text) / (lower share) entries.
 LEAST_SHARE, MOST_SHARE = 0.0005, 0.02
 
+#: A term in so few texts is never too common, however small the corpus.
+FEW_TEXTS = 10
+
 #: Copies and near copies of one text count together as at most this share of all texts:
 #: enough for its words to enter the lexicon, too little to push them out of it.
 COPIES_SHARE = 0.001
@@ -71,14 +74,15 @@ def _weighed(texts: DataFrame) -> DataFrame:
 def build_lexicon(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """Hashes (``term``) of the words within the frequency band, over all texts.
 
-    Large groups of copies and near copies are weighed down.
+    Large groups of copies and near copies are weighed down.  Terms of a single text are left
+    out, so a corpus of one text, or of texts without a common word, has an empty lexicon.
     """
     texts = docs.select(F.coalesce(text_column, F.lit("")).alias("text"))
     words = _weighed(texts).select("weight", F.explode(F.array_distinct(F.array_append("words", _OWN))).alias("word"))
     counts = words.groupBy(F.xxhash64("word").alias("term")).agg(F.sum("weight").alias("texts"))
     counts = written(counts.where(F.col("texts") > 1), "term-counts")
     total = counts.where(F.col("term") == F.xxhash64(F.lit(_OWN))).agg(F.max("texts")).first()[0] or 0
-    return counts.where(F.col("texts").between(LEAST_SHARE * total, MOST_SHARE * total)).select("term")
+    return counts.where(F.col("texts").between(LEAST_SHARE * total, max(MOST_SHARE * total, FEW_TEXTS))).select("term")
 
 
 def fingerprint_texts(texts: DataFrame, lexicon: DataFrame, keep: list[str], text_column: str = "text") -> DataFrame:
