@@ -8,6 +8,7 @@ from patchframe.functions.draws import DEFAULT_SEED
 from patchframe.operators import augment as A
 from patchframe.operators import images as I
 from patchframe.operators import labels as L
+from patchframe.operators import stains as S
 from patchframe.plans.common import labelled_images, labels, pixels, write_parquet
 from patchframe.plans.splits import training_images
 
@@ -51,6 +52,12 @@ def duplicate_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.duplicate_images(decoded, labels(spark, tables_dir))
 
 
+def normalize_stains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All labelled images with the same mean and spread per colour channel for every patient."""
+    attached = attach_images(spark, tables_dir).where("has_image").select("image_name", "patient_id", "pixels")
+    return S.normalize_stains(write_parquet(spark, attached, "attached-images"))
+
+
 def random_flip(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each image flipped horizontally and vertically, each by a seeded fair coin."""
     return A.random_flip(pixels(spark, tables_dir), seed)
