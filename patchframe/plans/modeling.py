@@ -120,6 +120,32 @@ def train_cnn(spark: SparkSession, tables_dir: str) -> DataFrame:
     return train_preset(spark, tables_dir, "cnn", augment=True)[0]
 
 
+def train_balanced_classes(spark: SparkSession, tables_dir: str, preset: str = "cnn", epochs: int = 10,
+                           seed: int = DEFAULT_SEED) -> DataFrame:
+    """Train the cell type network plainly and with rare types weighing as much as common ones; compare per type.
+
+    Both start from the same weights and train in the same passes.  A balanced image weighs
+    (all images) / (types present * images of its type).
+    """
+    data = training_set(spark, tables_dir, seed)
+    counts = {(r["split"], r["cell_type"]): r["count"] for r in data.groupBy("split", "cell_type").count().collect()}
+    own = [counts.get(("train", k), 0) for k in range(TASKS["cell_type"])]
+    present = sum(n > 0 for n in own)
+    weights = {"plain": [1.0 if n else None for n in own], "balanced": [sum(own) / (present * n) if n else None for n in own]}
+    spec = nn.build_spec(preset, TASKS["cell_type"])
+    candidates = {name: {"spec": spec, "params": nn.init_params(spec, seed), "label": "cell_type",
+                         "class_weights": [w or 0.0 for w in values]} for name, values in weights.items()}
+    models, _ = TR.fit(spark, _split_rows(data, "train"), candidates, epochs=epochs, seed=seed, augment=True)
+    guesses = TR.score(spark, models, _split_rows(data, "test")).select(
+        F.col("model").alias("run_id"), F.lit("cell_type").alias("task"), F.col("label").alias("truth"),
+        M.predict("probabilities").alias("prediction"))
+    found = M.per_class_counts(M.confusion_counts(guesses)).select(
+        F.col("run_id").alias("training"), F.col("k").alias("cell_type"), "precision", "recall", "f1")
+    rows = [(name, k, w, own[k], counts.get(("test", k), 0)) for name, values in weights.items() for k, w in enumerate(values)]
+    types = spark.createDataFrame(rows, "training string, cell_type int, weight double, train_images long, test_images long")
+    return types.join(found, ["training", "cell_type"], "left").fillna(0.0, ["precision", "recall", "f1"])
+
+
 #: Option of :func:`nn.build_spec` that each hyperparameter of a search sets.
 HP_OPTIONS = {"filters": "filters", "filters_1": "filters", "filters_2": "filters_2", "kernel_size": "kernel",
               "units": "units", "dropout": "dropout", "learning_rate": "learning_rate"}
