@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from conftest import tables_dir
 from pyspark.sql import functions as F
 
 from patchframe.functions import nn
+from patchframe.operators import augment as A
 from patchframe.operators import train as TR
 from patchframe.plans import modeling
 
@@ -205,3 +207,12 @@ def test_deep_mlp_learns(spark):
     for task in modeling.TASKS:
         losses = {r.epoch: r.val_loss for r in history if r.task == task}
         assert len(losses) == 10 and losses[10] < losses[1]
+
+
+def test_augmented_images_are_trained_in_single_precision():
+    rng = np.random.default_rng(1)
+    columns = {name: rng.random(3) for name in A.AFFINE_PARAMS} | {"flip_horizontal": [True] * 3, "flip_vertical": [False] * 3}
+    batch = pa.RecordBatch.from_pydict({"pixels": [bytes(rng.integers(0, 256, 2187, np.uint8)) for _ in range(3)], **columns})
+    x = TR._images(batch)
+    spec = nn.build_spec("cnn", 4)
+    assert x.dtype == np.float32 and nn.forward(nn.init_params(spec, 1), spec, x)[0].dtype == np.float32
