@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import pickle
+import struct
 import tracemalloc
+import zlib
 
 import numpy as np
 import pyarrow as pa
 
 from patchframe.functions import nn
+from patchframe.operators import augment as A
+from patchframe.operators import images as I
+from patchframe.operators import stains as S
 from patchframe.operators import train as TR
 
 IMAGES = 3000
@@ -51,3 +56,9 @@ def test_scoring_memory_does_not_grow_with_the_batch():
 def test_held_out_images_are_scored_in_pieces():
     held = _batch(label=[1] * IMAGES, _holdout=[True] * IMAGES, _shard=[0] * IMAGES)
     assert _peak_mb(TR._train_epoch(_Shared({"m": _model()}), 1, 1, 32)([held])) < 100
+
+
+def test_augmented_training_memory_does_not_grow_with_the_batch():
+    values = {name: [1.0] * IMAGES for name in A.AFFINE_PARAMS} | {"flip_horizontal": [True] * IMAGES, "flip_vertical": [False] * IMAGES}
+    batch = _batch(label=[1] * IMAGES, _shard=[0] * IMAGES, **values)
+    assert _peak_mb(TR._train_epoch(_Shared({"m": _model()}), 1, 1, 32)([batch])) < 120
