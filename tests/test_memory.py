@@ -62,3 +62,9 @@ def test_augmented_training_memory_does_not_grow_with_the_batch():
     values = {name: [1.0] * IMAGES for name in A.AFFINE_PARAMS} | {"flip_horizontal": [True] * IMAGES, "flip_vertical": [False] * IMAGES}
     batch = _batch(label=[1] * IMAGES, _shard=[0] * IMAGES, **values)
     assert _peak_mb(TR._train_epoch(_Shared({"m": _model()}), 1, 1, 32)([batch])) < 120
+
+
+def test_affine_memory_does_not_grow_with_the_batch():
+    batch = _batch(**{name: [1.0] * IMAGES for name in A.AFFINE_PARAMS})
+    schema = pa.schema([("image_name", pa.string()), ("pixels", pa.binary())])
+    assert _peak_mb(A._pixel_mapper(["image_name"], schema)([batch])) < 100
