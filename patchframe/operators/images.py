@@ -169,26 +169,27 @@ CLASS_COUNTS = T.StructType([
 
 
 def _class_count_batches(batches):
-    for batch in batches:
+    totals: dict = {}
+    for batch in px.pieces(batches):
         codes = np.array(batch.column("cell_type").to_pylist(), dtype=np.int64)
-        if codes.size == 0:
-            continue
         images = px.batch_pixels(batch.column("pixels"))
         classes, groups = np.unique(codes, return_inverse=True)
-        counts = px.value_counts(images, groups, len(classes))
-        g, c, v = np.nonzero(counts)
+        for code, counts in zip(classes.tolist(), px.value_counts(images, groups, len(classes))):
+            totals[code] = totals.get(code, 0) + counts
+    for code, counts in totals.items():
+        c, v = np.nonzero(counts)
         yield pa.RecordBatch.from_pydict({
-            "cell_type": classes[g].astype(np.int32),
+            "cell_type": np.full(len(c), code, np.int32),
             "channel": c.astype(np.int32),
             "value": v.astype(np.int32),
-            "pixels": counts[g, c, v].astype(np.int64),
+            "pixels": counts[c, v].astype(np.int64),
         }, schema=_arrow(CLASS_COUNTS))
 
 
 def class_value_counts(images: DataFrame) -> DataFrame:
     """Pixel counts per (cell_type, channel, value), pooled over all images of a class.
 
-    Each Arrow batch is reduced to at most classes x 3 x 256 rows before the
+    Each task's images are reduced to at most classes x 3 x 256 rows before the
     shuffle, so a class holding most images costs no more than a small one.
     """
     partial = images.select("cell_type", "pixels").mapInArrow(_class_count_batches, CLASS_COUNTS)

@@ -68,3 +68,7 @@ def test_affine_memory_does_not_grow_with_the_batch():
     batch = _batch(**{name: [1.0] * IMAGES for name in A.AFFINE_PARAMS})
     schema = pa.schema([("image_name", pa.string()), ("pixels", pa.binary())])
     assert _peak_mb(A._pixel_mapper(["image_name"], schema)([batch])) < 100
+
+
+def test_class_counts_memory_does_not_grow_with_the_batch():
+    assert _peak_mb(I._class_count_batches([_batch(cell_type=[i % 4 for i in range(IMAGES)])])) < 40
