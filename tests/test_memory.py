@@ -72,3 +72,7 @@ def test_affine_memory_does_not_grow_with_the_batch():
 
 def test_class_counts_memory_does_not_grow_with_the_batch():
     assert _peak_mb(I._class_count_batches([_batch(cell_type=[i % 4 for i in range(IMAGES)])])) < 40
+
+
+def test_histogram_memory_does_not_grow_with_the_batch():
+    assert _peak_mb(I._histogram_batches([_batch()])) < 150
