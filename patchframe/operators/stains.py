@@ -17,9 +17,11 @@ def _sum_batches(batches):
     """Sums and sums of squares per channel, added up per patient within each batch."""
     for batch in batches:
         patients, group = np.unique(batch.column("patient_id").to_numpy(), return_inverse=True)
-        images = px.batch_pixels(batch.column("pixels")).reshape(batch.num_rows, -1, px.CHANNELS).astype(np.int64)
-        sums = np.zeros((len(patients), 2 * px.CHANNELS), np.int64)
-        np.add.at(sums, group, np.hstack([images.sum(axis=1), (images ** 2).sum(axis=1)]))
+        sums, at = np.zeros((len(patients), 2 * px.CHANNELS), np.int64), 0
+        for piece in px.pieces([batch]):
+            images = px.batch_pixels(piece.column("pixels")).reshape(piece.num_rows, -1, px.CHANNELS).astype(np.int64)
+            np.add.at(sums, group[at:at + len(images)], np.hstack([images.sum(axis=1), (images ** 2).sum(axis=1)]))
+            at += len(images)
         count = np.bincount(group, minlength=len(patients)) * (px.PIXELS // px.CHANNELS)
         yield pa.RecordBatch.from_arrays([pa.array(patients), pa.array(count), *map(pa.array, sums.T)],
                                          names=["patient_id", "n", *_SUMS])
@@ -37,7 +39,7 @@ def _moments(prefix: str) -> list[Column]:
 
 
 def _restain_batches(batches):
-    for batch in batches:
+    for batch in px.pieces(batches):
         mean, spread, all_mean, all_spread = (
             batch.column(k).flatten().to_numpy().reshape(-1, 1, 1, px.CHANNELS) for k in ("mean", "spread", "all_mean", "all_spread"))
         images = px.batch_pixels(batch.column("pixels"))

@@ -76,3 +76,10 @@ def test_class_counts_memory_does_not_grow_with_the_batch():
 
 def test_histogram_memory_does_not_grow_with_the_batch():
     assert _peak_mb(I._histogram_batches([_batch()])) < 150
+
+
+def test_stain_memory_does_not_grow_with_the_batch():
+    lists = {name: [[1.0, 2.0, 3.0]] * IMAGES for name in ("mean", "spread", "all_mean", "all_spread")}
+    batch = _batch(patient_id=[i % 7 for i in range(IMAGES)], **lists)
+    assert _peak_mb(S._sum_batches([batch])) < 40
+    assert _peak_mb(S._restain_batches([batch])) < 40
