@@ -83,3 +83,18 @@ def test_stain_memory_does_not_grow_with_the_batch():
     batch = _batch(patient_id=[i % 7 for i in range(IMAGES)], **lists)
     assert _peak_mb(S._sum_batches([batch])) < 40
     assert _peak_mb(S._restain_batches([batch])) < 40
+
+
+def _grey_png() -> bytes:
+    def chunk(kind: bytes, body: bytes) -> bytes:
+        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
+
+    lines = np.random.default_rng(1).integers(0, 256, (200, 201), np.uint8)
+    lines[:, 0] = 1
+    return (b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", struct.pack(">IIBBBBB", 200, 200, 8, 0, 0, 0, 0))
+            + chunk(b"IDAT", zlib.compress(lines.tobytes())) + chunk(b"IEND", b""))
+
+
+def test_decoding_memory_does_not_grow_with_the_batch():
+    files = pa.RecordBatch.from_pydict({"path": [f"{i}.png" for i in range(IMAGES)], "content": [_grey_png()] * IMAGES})
+    assert _peak_mb(I._decode_batches([files])) < 100
