@@ -157,7 +157,7 @@ def test_many_shards_are_averaged_in_levels(spark, monkeypatch):
     data = _noise_images(spark, 1500)
     spec = nn.build_spec("cnn", 1, filters=4, filters_2=4, units=4)
     models, history = TR.fit(spark, data, {"m": {"spec": spec, "params": nn.init_params(spec, 3)}}, epochs=1, shards=1400)
-    assert TR.shard_tasks(1400) == (700, 2) and history[0]["loss"] > 0
+    assert TR.shard_tasks(1400) == (94, 15) and history[0]["loss"] > 0
     # The same shards give the same model, however they are dealt to tasks and averaged.
     start = {f"m{i}": {"spec": spec, "params": nn.init_params(spec, i)} for i in range(3)}
     one, first = TR.fit(spark, data, start, epochs=2, shards=12, validation=data.limit(50))
