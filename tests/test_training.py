@@ -216,3 +216,32 @@ def test_augmented_images_are_trained_in_single_precision():
     x = TR._images(batch)
     spec = nn.build_spec("cnn", 4)
     assert x.dtype == np.float32 and nn.forward(nn.init_params(spec, 1), spec, x)[0].dtype == np.float32
+
+
+@pytest.fixture
+def fits(spark, monkeypatch):
+    """Trainings run over made-up images; the list gets the models of every call."""
+    data = _noise_images(spark, 96).select(
+        "image_name", "pixels", F.col("label").alias("is_cancerous"), (F.col("label") * 2).alias("cell_type"),
+        F.when(F.substring("image_name", 6, 1) == "0", "val").otherwise("train").alias("split")).localCheckpoint()
+    calls, fit = [], TR.fit
+    monkeypatch.setattr(modeling, "training_set", lambda *_: data)
+    monkeypatch.setattr(TR, "fit", lambda spark, train, candidates, **options: (
+        calls.append(sorted(candidates)), fit(spark, train, candidates, **options))[1])
+    return data, calls
+
+
+def _losses(history) -> dict:
+    return {(h["model"], h["epoch"]): pytest.approx((h["loss"], h["val_loss"]), rel=1e-4) for h in history}
+
+
+def test_all_searches_train_in_the_same_passes(spark, monkeypatch, fits):
+    monkeypatch.setattr(modeling, "_search_task", lambda spark, folder, name: {"a": "cell_type", "b/:": "is_cancerous"}[name])
+    small = {"filters_1": 4.0, "filters_2": 4.0, "units": 8.0, "dropout": 0.2}
+    todo = {"a": [("00", small)], "b/:": [("00", small), ("01", {**small, "units": 4.0})]}
+    together = modeling.train_trials(spark, "", todo, executions=2, epochs=2)
+    assert len(fits[1]) == 1
+    assert sorted({h["model"] for h in together["b/:"]}) == ["00:0", "00:1", "01:0", "01:1"]
+    for name, own in todo.items():
+        alone = modeling.train_trials(spark, "", {name: own}, executions=2, epochs=2)[name]
+        assert {(h["model"], h["epoch"]): (h["loss"], h["val_loss"]) for h in together[name]} == _losses(alone)
