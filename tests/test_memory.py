@@ -98,3 +98,11 @@ def _grey_png() -> bytes:
 def test_decoding_memory_does_not_grow_with_the_batch():
     files = pa.RecordBatch.from_pydict({"path": [f"{i}.png" for i in range(IMAGES)], "content": [_grey_png()] * IMAGES})
     assert _peak_mb(I._decode_batches([files])) < 100
+
+
+def test_weights_are_updated_in_small_parts():
+    weights = {name: np.ones(2_000_000, np.float32) for name in ("w", "m:w", "v:w")}
+    state = {name: weights[name] for name in ("m:w", "v:w")}
+    params, grads = {"w": weights["w"]}, {"w": np.ones(2_000_000, np.float32)}
+    assert _peak_mb(nn.adam_step(params, grads, state, 0.1) for _ in range(2)) < 3
+    assert state["t"] == 2 and len(np.unique(params["w"])) == 1 and params["w"][0] < 1

@@ -245,3 +245,14 @@ def test_all_searches_train_in_the_same_passes(spark, monkeypatch, fits):
     for name, own in todo.items():
         alone = modeling.train_trials(spark, "", {name: own}, executions=2, epochs=2)[name]
         assert {(h["model"], h["epoch"]): (h["loss"], h["val_loss"]) for h in together[name]} == _losses(alone)
+
+
+def test_presets_train_alike_alone_and_together(spark, fits):
+    data, calls = fits
+    tuned = {task: {"filters": 4, "filters_2": 4, "units": 8} for task in modeling.TASKS}
+    history, models = modeling.train_presets(spark, data, {"cnn": tuned, "cnn_tuned": tuned}, True, epochs=1)
+    assert len(calls) == 1 and history.count() == 4
+    for preset in ("cnn", "cnn_tuned"):
+        alone = modeling.train_preset(spark, "", preset, True, epochs=1, data=data, hp=tuned)[1]
+        for task, model in alone.items():
+            assert all(np.allclose(models[preset][task]["params"][name], a, atol=1e-5) for name, a in model["params"].items())
