@@ -59,6 +59,18 @@ def test_backward_matches_finite_differences(preset, classes):
             assert abs(numeric - grads[name].reshape(-1)[i]) <= 1e-4 + 1e-3 * abs(numeric), name
 
 
+@pytest.mark.parametrize("channels,side", [(3, 9), (16, 8), (20, 7)])
+def test_convolution_equals_plain_sums(channels, side):
+    rng = np.random.default_rng(0)
+    x, kernel, bias = rng.normal(size=(5, side, side, channels)), rng.normal(size=(3, 3, channels, 6)), rng.normal(size=6)
+    spec = {"layers": [{"kind": "conv", "name": "c", "units": 6, "k": 3}]}
+    out = nn.forward({"c/kernel": kernel, "c/bias": bias}, spec, x)[0]
+    half = (side - 2) // 2
+    sums = np.array([[np.tensordot(x[:, i:i + 3, j:j + 3], kernel, 3) for j in range(2 * half)] for i in range(2 * half)]) + bias
+    pooled = sums.reshape(half, 2, half, 2, 5, 6).max(axis=(1, 3)).transpose(2, 0, 1, 3)
+    assert np.allclose(out, np.maximum(pooled, 0), atol=1e-6)
+
+
 def test_probabilities_sum_to_one():
     logits = np.array([[1.0, 2.0, -3.0, 0.5], [1000.0, 0.0, 0.0, 0.0]])
     assert np.allclose(nn.probabilities(logits).sum(axis=1), 1.0)

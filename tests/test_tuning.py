@@ -91,3 +91,23 @@ def test_candidates_of_a_space_beyond_64_bits(spark):
     space = [{"class_name": "Choice", "name": f"p{i}", "values": list(range(100))} for i in range(12)]
     rows = TU.search_candidates(spark, space, 20).collect()
     assert len({tuple(sorted(r.hp_values.items())) for r in rows}) == 20
+
+
+def test_best_configurations_take_as_many_jobs_for_many_searches(spark, monkeypatch):
+    def found(searches: int):
+        trials = [(f"{task}-{i}", str(t), "COMPLETED", i + t / 10, {"filters": float(8 * i + t)})
+                  for task in modeling.TASKS for i in range(1, searches + 1) for t in range(3)]
+        done = spark.createDataFrame(trials, "search_name string, trial_id string, status string, score double, hp_values map<string,double>")
+        runs = spark.createDataFrame([(t[0], t[0].split("-")[0]) for t in trials], "search_name string, task string")
+        monkeypatch.setattr(modeling, "trials", lambda *_: done)
+        monkeypatch.setattr(modeling, "table", lambda *_: runs)
+        group = f"best of {searches}"
+        spark.sparkContext.setJobGroup(group, group)
+        best = modeling.best_configurations(spark, "")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return best, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    (few, jobs), (many, more_jobs) = found(1), found(12)
+    assert few == {task: {"filters": 10} for task in modeling.TASKS}
+    assert many == {task: {"filters": 98} for task in modeling.TASKS}
+    assert more_jobs <= jobs + 2
