@@ -182,6 +182,13 @@ def test_many_shards_are_averaged_in_levels(spark, monkeypatch):
     assert [(h["model"], h["epoch"]) for h in sorted(first, key=str)] == [(h["model"], h["epoch"]) for h in sorted(second, key=str)]
 
 
+def test_tasks_that_send_models_do_not_grow_with_the_images():
+    for images in (50_000, 250_000, 1_500_000, 6_000_000):
+        shards = images // 512
+        tasks, each = TR.shard_tasks(shards)
+        assert tasks <= 96 and (tasks - 1) * each < shards <= tasks * each
+
+
 def test_models_are_built_as_their_trial_was_configured(spark):
     wide = {"filters_1": 48.0, "filters_2": 96.0, "kernel_size": 5.0, "units": 80.0, "dropout": 0.4,
             "learning_rate": 0.002}
